@@ -99,14 +99,16 @@ def in_month(c: str, dtype: T.DataType, year: int, month: int) -> Column:
 
 
 def amount_classes(c: str | Column) -> dict[str, Column]:
-    """The six classes that partition every amount, NULL and NaN included."""
+    """The six classes that partition every amount, NULL and NaN included.
+
+    Each test is true or false, never NULL."""
     c = col_of(c)
     number = c.isNotNull() & ~F.isnan(c)
     return {
         "amount_missing": c.isNull() | F.isnan(c),
         "amount_below_0": number & (c < 0),
         "amount_zero": number & (c == 0),
-        "amount_in_range": open_range(c),
+        "amount_in_range": number & open_range(c),
         "amount_350": number & (c == F.lit(AMOUNT_HIGH)),
         "amount_above_350": number & (c > F.lit(AMOUNT_HIGH)),
     }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farelens.runtime import run_dir
-from farelens.sources.readers import read_trips, read_zones
+from farelens.sources.readers import read_zones
 from farelens.sources.schema_check import require_trip_schema
 from farelens.streaming import trip_streams
 
@@ -52,7 +52,9 @@ BOROUGH_PICKUPS_SCHEMA = T.StructType(
 
 
 def _trip_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    schema = require_trip_schema(read_trips(spark, data_dir)).schema
+    # The schema comes from the footers of the trip files already present.
+    present = spark.read.option("pathGlobFilter", TRIP_FILE_GLOB).parquet(data_dir)
+    schema = require_trip_schema(present).schema
     return trip_streams.trip_file_stream(spark, data_dir, schema, TRIP_FILE_GLOB, max_files_per_trigger)
 
 

@@ -1,0 +1,75 @@
+"""Every job that has a reference SQL text returns the same rows as that
+text run in DuckDB, on the regular tables and on the tables with odd rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from farelens.plans import audits, dimensions, distributions, enriched, loading, modelling, streams, zone_hours
+from tests.compare import assert_matches_sql
+
+CASES = [
+    (zone_hours.zone_hour_stats, zone_hours.ZONE_HOUR_STATS_REFERENCE_SQL),
+    (zone_hours.clean_trips, zone_hours.CLEAN_TRIPS_SQL),
+    (zone_hours.zone_hour_stats_monthly, zone_hours.ZONE_HOUR_STATS_MONTHLY_SQL),
+    (zone_hours.borough_hour_stats, zone_hours.BOROUGH_HOUR_STATS_SQL),
+    (zone_hours.weekday_hour_demand, zone_hours.WEEKDAY_HOUR_DEMAND_SQL),
+    (zone_hours.top_pickup_zones, zone_hours.TOP_PICKUP_ZONES_SQL),
+    (zone_hours.modelling_distinct_counts, zone_hours.MODELLING_DISTINCT_COUNTS_SQL),
+    (zone_hours.borough_pickups, zone_hours.BOROUGH_PICKUPS_SQL),
+    (zone_hours.unmatched_pickup_zones, zone_hours.UNMATCHED_PICKUP_ZONES_SQL),
+    (dimensions.zone_dimension, dimensions.ZONE_DIMENSION_SQL),
+    (dimensions.clean_weather, dimensions.CLEAN_WEATHER_REFERENCE_SQL),
+    (dimensions.weather_parse_failures, dimensions.WEATHER_PARSE_FAILURES_SQL),
+    (dimensions.calendar_flags, dimensions.CALENDAR_FLAGS_SQL),
+    (dimensions.dimension_key_check, dimensions.DIMENSION_KEY_CHECK_SQL),
+    (enriched.enriched_zone_hour_features, enriched.ENRICHED_ZONE_HOUR_FEATURES_SQL),
+    (enriched.weather_type_fare_summary, enriched.WEATHER_TYPE_FARE_SUMMARY_SQL),
+    (enriched.calendar_fare_summary, enriched.CALENDAR_FARE_SUMMARY_SQL),
+    (enriched.daily_weather_trip_summary, enriched.DAILY_WEATHER_TRIP_SUMMARY_SQL),
+    (enriched.missing_weather_dates, enriched.MISSING_WEATHER_DATES_SQL),
+    (audits.trip_amount_audit, audits.AMOUNT_AUDIT_SQL),
+    (audits.amount_class_by_payment, audits.AMOUNT_CLASS_BY_PAYMENT_SQL),
+    (audits.passenger_count_distribution, audits.PASSENGER_COUNT_DISTRIBUTION_SQL),
+    (audits.trip_null_audit, audits.TRIP_NULL_AUDIT_SQL),
+    (audits.negative_amount_by_payment, audits.NEGATIVE_AMOUNT_BY_PAYMENT_SQL),
+    (audits.amount_outlier_trips, audits.AMOUNT_OUTLIER_TRIPS_SQL),
+    (audits.duplicate_trip_audit, audits.DUPLICATE_TRIP_AUDIT_SQL),
+    (audits.out_of_month_trips, audits.OUT_OF_MONTH_TRIPS_SQL),
+    (audits.cleaning_step_counts, audits.CLEANING_STEP_COUNTS_SQL),
+    (audits.trip_column_summary, audits.TRIP_COLUMN_SUMMARY_SQL),
+    (audits.trip_quarantine, audits.TRIP_QUARANTINE_SQL),
+    (distributions.trip_numeric_histograms, distributions.TRIP_NUMERIC_HISTOGRAMS_SQL),
+    (distributions.negative_amount_distance_histogram, distributions.NEGATIVE_AMOUNT_DISTANCE_HISTOGRAM_SQL),
+    (distributions.amount_position_profile, distributions.AMOUNT_POSITION_PROFILE_SQL),
+    (distributions.missing_passenger_amount_profile, distributions.MISSING_PASSENGER_AMOUNT_PROFILE_SQL),
+    (loading.trip_table_load, loading.TRIP_TABLE_LOAD_SQL),
+    (loading.trip_preview, loading.TRIP_PREVIEW_SQL),
+    (loading.trip_partitioned_save, loading.TRIP_PARTITIONED_SAVE_SQL),
+    (modelling.varying_feature_columns, modelling.VARYING_FEATURE_COLUMNS_SQL),
+    (modelling.fare_encoder_dictionary, modelling.FARE_ENCODER_DICTIONARY_SQL),
+    (streams.zone_hour_stats_stream, zone_hours.ZONE_HOUR_STATS_REFERENCE_SQL),
+    (streams.trip_amount_audit_stream, streams.AMOUNT_AUDIT_STREAM_SQL),
+    (streams.borough_pickups_stream, zone_hours.BOROUGH_PICKUPS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_reference_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sf001, sql, rel=1e-9)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+    assert_matches_sql(job(spark, odd), odd, sql, rel=1e-9)
+
+
+def test_flagship_row_counts(spark, sf0001, sf001):
+    """The zone-hour counts add up to the valid trips at two scales."""
+    from pyspark.sql import functions as F
+
+    for data_dir in (sf0001, sf001):
+        stats = zone_hours.zone_hour_stats(spark, data_dir)
+        clean = zone_hours.clean_trips(spark, data_dir)
+        assert stats.agg(F.sum("count_of_transactions")).first()[0] == clean.count()
+        assert stats.select("PULocationID", "transaction_date", "transaction_hour").distinct().count() == stats.count()
