@@ -88,9 +88,15 @@ def _stack(rows: Sequence[Sequence[Column]], names: Sequence[str]) -> Column:
 
 def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: null_count, nan_count, non_missing, and min, max and mean
-    of the non-missing values as doubles. One scan, then one row per column."""
+    of the non-missing values as doubles. One scan, then one row per column.
+
+    Each column costs five aggregation buffers (NULLs, NaNs, sum, min, max);
+    the count of non-missing values and the mean are derived from them and
+    one shared row count. Keeping the buffers few keeps the aggregation
+    inside whole-stage codegen, which Spark abandons beyond 100 fields.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in cols:
         dtype = types[c]
         value = F.when(is_present(c, dtype), F.col(c).cast("double"))
@@ -98,17 +104,18 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
             nan.alias(f"{c}__nan"),
-            F.count(value).alias(f"{c}__n"),
+            F.sum(value).alias(f"{c}__sum"),
             F.min(value).alias(f"{c}__min"),
             F.max(value).alias(f"{c}__max"),
-            F.avg(value).alias(f"{c}__mean"),
         ]
     wide = df.agg(*aggs)
     names = ["column_name", "null_count", "nan_count", "non_missing", "min_value", "max_value", "mean_value"]
-    rows = [
-        [F.lit(c)] + [F.col(f"`{c}__{s}`") for s in ("null", "nan", "n", "min", "max", "mean")]
-        for c in cols
-    ]
+    rows = []
+    for c in cols:
+        nulls, nans = F.col(f"`{c}__null`"), F.col(f"`{c}__nan`")
+        present = F.col("_rows") - nulls - nans
+        mean = F.when(present > 0, F.col(f"`{c}__sum`") / present)
+        rows.append([F.lit(c), nulls, nans, present, F.col(f"`{c}__min`"), F.col(f"`{c}__max`"), mean])
     return wide.select(_stack(rows, names))
 
 
@@ -137,9 +144,10 @@ def numeric_histograms(
     widened by 0.5 each way for a constant column. All ``bins`` bins are
     emitted, empty ones with n = 0; a column with no values yields no rows.
 
-    One scan for the ranges, one for the counts: every row is unpivoted into
-    (column, bin) pairs and counted with partial aggregation, so the shuffle
-    carries at most ``len(cols) * bins`` rows per partition.
+    One scan for the ranges, one for the counts: each row becomes an array of
+    its bin numbers, exploded with the column's position and counted per
+    (position, bin) with partial aggregation, so the shuffle carries at most
+    ``len(cols) * bins`` rows per task whatever the input size.
     """
     spark = df.sparkSession
     ranges = dict(ranges) if ranges is not None else value_ranges(df, cols)
@@ -148,26 +156,21 @@ def numeric_histograms(
         schema = "column_name string, bin int, bin_lo double, bin_hi double, n bigint"
         return spark.createDataFrame([], schema)
     types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.when(is_present(c, types[c]), equal_width_bin(c, *ranges[c], bins)).alias("bin"),
-        )
-        for c in kept
-    ]
+    bin_of = [F.when(is_present(c, types[c]), equal_width_bin(c, *ranges[c], bins)) for c in kept]
     counts = (
-        df.select(F.inline(F.array(*pairs)))
+        df.select(F.posexplode(F.array(*bin_of)).alias("position", "bin"))
         .where(F.col("bin").isNotNull())
-        .groupBy("column_name", "bin")
+        .groupBy("position", "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     grid = (
         spark.createDataFrame(
-            [(c, float(ranges[c][0]), float(ranges[c][1])) for c in kept],
-            "column_name string, lo double, hi double",
+            [(i, c, float(ranges[c][0]), float(ranges[c][1])) for i, c in enumerate(kept)],
+            "position int, column_name string, lo double, hi double",
         )
-        .select("column_name", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+        .select("position", "column_name", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
         .select(
+            "position",
             "column_name",
             "bin",
             (F.col("lo") + F.col("bin").cast("double") * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias(
@@ -179,7 +182,7 @@ def numeric_histograms(
         )
     )
     # Both sides hold at most len(cols) * bins rows.
-    return grid.join(F.broadcast(counts), ["column_name", "bin"], "left").select(
+    return grid.join(F.broadcast(counts), ["position", "bin"], "left").select(
         "column_name", "bin", "bin_lo", "bin_hi", F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n")
     )
 
@@ -243,10 +246,36 @@ def approx_quantiles(
     )
 
 
-def approx_distinct_counts(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of each column's distinct non-NULL values:
-    (column_name, approx_distinct). A fixed-size sketch per task, merged."""
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(cols)])
+def sketch_input(c: str, dtype: T.DataType) -> Column:
+    """A column in a form the HyperLogLog sketch accepts (integer or text)
+    with the same equality: timestamps as microseconds, floating-point values
+    as their text (every NaN is the one text 'NaN')."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return epoch_micros(c, dtype)
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.col(c).cast("string")
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return F.col(c)
+    if isinstance(dtype, T.DateType):
+        return F.col(c).cast("string")
+    raise TypeError(f"no sketch encoding for {dtype.simpleString()}")
+
+
+def approx_distinct_counts(df: DataFrame, cols: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of each column's distinct non-NULL values:
+    (column_name, approx_distinct).
+
+    Uses mergeable HLL sketches with 2^lg_config_k slots (about 0.8% relative
+    standard error at the default, and exact for small counts). Each task
+    keeps one fixed-size sketch per column; sketches merge after the shuffle.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    wide = df.agg(
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, types[c]), lg_config_k)).alias(f"d{i}")
+            for i, c in enumerate(cols)
+        ]
+    )
     rows = [[F.lit(c), F.col(f"d{i}")] for i, c in enumerate(cols)]
     return wide.select(_stack(rows, ["column_name", "approx_distinct"]))
 

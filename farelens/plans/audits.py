@@ -345,11 +345,12 @@ FROM trips
 """
 
 
-def approx_trip_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct values of key trip columns (HyperLogLog++)."""
+def approx_trip_distinct_counts(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct values of key trip columns, from HyperLogLog
+    sketches of fixed size: cheap at any scale."""
     trips = checked_trips(spark, data_dir)
     cols = ["PULocationID", "DOLocationID", "tpep_pickup_datetime", "trip_distance", "total_amount"]
-    return profiling.approx_distinct_counts(trips, cols, rsd)
+    return profiling.approx_distinct_counts(trips, cols, lg_config_k)
 
 
 # Percentiles used to choose outlier bounds.
