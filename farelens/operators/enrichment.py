@@ -155,3 +155,23 @@ def calendar_flags(df: DataFrame, holidays: DataFrame, date_col: str = "transact
         weekend_flag(F.col(date_col)).alias("weekend"),
         F.col("_holiday").isNotNull().alias("is_holiday"),
     )
+
+
+def pickups_by_borough(
+    df: DataFrame, zones: DataFrame, on: str = "PULocationID", weight: str | None = None
+) -> DataFrame:
+    """Pickups per borough, largest first (ties by borough, NULL last).
+
+    Counts rows, or sums ``weight`` when ``df`` is already aggregated (for
+    example zone-hour rows weighted by their trip count). Rows are first
+    reduced per zone, so the zone lookup meets one row per zone; unmatched
+    zones and NULL boroughs count under NULL, apart from the label 'Unknown'.
+    """
+    measure = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
+    per_zone = df.groupBy(on).agg(measure.alias("_n"))
+    named = attach_borough(per_zone, zones, on=on)
+    return (
+        named.groupBy("Borough")
+        .agg(F.sum("_n").cast("long").alias("Pickup_Count"))
+        .orderBy(F.desc("Pickup_Count"), F.asc_nulls_last("Borough"))
+    )

@@ -256,14 +256,7 @@ def borough_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     Trips are counted per zone first (one partial row per zone and task), the
     lookup is joined to those counts and they are rolled up to boroughs.
     """
-    trips = checked_trips(spark, data_dir)
-    per_zone = trips.groupBy(PICKUP_ZONE).agg(F.count(F.lit(1)).alias("n"))
-    named = enrichment.attach_borough(per_zone, read_zones(spark, data_dir))
-    return (
-        named.groupBy("Borough")
-        .agg(F.sum("n").alias("Pickup_Count"))
-        .orderBy(F.desc("Pickup_Count"), F.asc_nulls_last("Borough"))
-    )
+    return enrichment.pickups_by_borough(checked_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 BOROUGH_PICKUPS_SQL = """

@@ -114,3 +114,12 @@ def test_out_of_month_and_in_month_cover_all_rows(spark, odd):
     trips = read_trips(spark, odd)
     inside = cleaning.filter_month(trips).count()
     assert outside + inside == trips.count()
+
+
+def test_weighted_borough_pickups_of_zone_hours_equal_valid_trip_counts(spark, odd):
+    stats = zone_hours.zone_hour_stats(spark, odd)
+    zones = read_zones(spark, odd)
+    weighted = enrichment.pickups_by_borough(stats, zones, weight="count_of_transactions")
+    valid = cleaning.valid_trips(read_trips(spark, odd))
+    direct = enrichment.pickups_by_borough(valid, zones)
+    assert weighted.collect() == direct.collect()
