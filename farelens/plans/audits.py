@@ -361,3 +361,36 @@ def trip_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     """Approximate percentiles of amount and distance over all raw trips."""
     trips = checked_trips(spark, data_dir)
     return profiling.approx_quantiles(trips, [AMOUNT, "trip_distance"], AMOUNT_PERCENTILES, accuracy)
+
+
+def trip_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and distance anomalies of the raw trips, in one scan: drop-off
+    missing, drop-off before pickup, zero duration, trips over a day, zero
+    distance, distance over 100 miles, and NaN distance."""
+    trips = checked_trips(spark, data_dir)
+    pickup, dropoff, dist = F.col(PICKUP), F.col("tpep_dropoff_datetime"), F.col("trip_distance")
+    seconds = F.timestamp_diff("SECOND", pickup, dropoff)
+    number = dist.isNotNull() & ~F.isnan(dist)
+    return trips.agg(
+        F.count(F.lit(1)).alias("trips_total"),
+        F.count_if(dropoff.isNull()).alias("dropoff_missing"),
+        F.count_if(dropoff < pickup).alias("dropoff_before_pickup"),
+        F.count_if(dropoff == pickup).alias("zero_duration"),
+        F.count_if(seconds > 86_400).alias("over_one_day"),
+        F.count_if(number & (dist == 0)).alias("zero_distance"),
+        F.count_if(number & (dist > 100)).alias("distance_over_100"),
+        F.count_if(F.isnan(dist)).alias("distance_nan"),
+    )
+
+
+TRIP_DURATION_AUDIT_SQL = """
+SELECT count(*) AS trips_total,
+       count_if(tpep_dropoff_datetime IS NULL) AS dropoff_missing,
+       count_if(tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+       count_if(tpep_dropoff_datetime = tpep_pickup_datetime) AS zero_duration,
+       count_if(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) > 86400) AS over_one_day,
+       count_if(trip_distance = 0 AND NOT CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')) AS zero_distance,
+       count_if(trip_distance > 100 AND NOT CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')) AS distance_over_100,
+       count_if(CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')) AS distance_nan
+FROM trips
+"""

@@ -282,3 +282,50 @@ FROM trips t
 WHERE NOT EXISTS (SELECT 1 FROM zones z WHERE z.LocationID = t.PULocationID)
 GROUP BY 1
 """
+
+
+def zone_pair_flows(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Origin-destination matrix of valid trips: per (pickup zone, drop-off
+    zone) the trip count and mean distance and amount. At most zones^2 groups,
+    each reduced in every task before the shuffle."""
+    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    return valid.groupBy(PICKUP_ZONE, "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.avg(DISTANCE).alias("mean_trip_distance"),
+        F.avg(AMOUNT).alias("mean_total_amount"),
+    )
+
+
+ZONE_PAIR_FLOWS_SQL = f"""
+SELECT PULocationID, DOLocationID, count(*) AS trip_count,
+       avg(trip_distance) AS mean_trip_distance, avg(total_amount) AS mean_total_amount
+FROM ({VALID_TRIPS_SQL}) v
+GROUP BY 1, 2
+"""
+
+
+def borough_day_fare_trend(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Per borough and pickup date: valid trips and mean amount, to follow
+    demand per borough through the month. Zone-day sums are joined to the
+    zone lookup and rolled up; unmatched zones form the NULL borough."""
+    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    per_zone_day = valid.groupBy(PICKUP_ZONE, F.to_date(PICKUP).alias("transaction_date")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("amount")
+    )
+    named = enrichment.attach_borough(per_zone_day, read_zones(spark, data_dir))
+    return named.groupBy("Borough", "transaction_date").agg(
+        F.sum("n").alias("trip_count"), (F.sum("amount") / F.sum("n")).alias("mean_total_amount")
+    )
+
+
+BOROUGH_DAY_FARE_TREND_SQL = f"""
+SELECT z.Borough AS Borough, CAST(v.tpep_pickup_datetime AS DATE) AS transaction_date,
+       count(*) AS trip_count, avg(v.total_amount) AS mean_total_amount
+FROM ({VALID_TRIPS_SQL}) v
+LEFT JOIN zones z ON z.LocationID = v.PULocationID
+GROUP BY 1, 2
+"""

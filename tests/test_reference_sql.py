@@ -18,6 +18,9 @@ CASES = [
     (zone_hours.modelling_distinct_counts, zone_hours.MODELLING_DISTINCT_COUNTS_SQL),
     (zone_hours.borough_pickups, zone_hours.BOROUGH_PICKUPS_SQL),
     (zone_hours.unmatched_pickup_zones, zone_hours.UNMATCHED_PICKUP_ZONES_SQL),
+    (zone_hours.zone_pair_flows, zone_hours.ZONE_PAIR_FLOWS_SQL),
+    (zone_hours.borough_day_fare_trend, zone_hours.BOROUGH_DAY_FARE_TREND_SQL),
+    (audits.trip_duration_audit, audits.TRIP_DURATION_AUDIT_SQL),
     (dimensions.zone_dimension, dimensions.ZONE_DIMENSION_SQL),
     (dimensions.clean_weather, dimensions.CLEAN_WEATHER_REFERENCE_SQL),
     (dimensions.weather_parse_failures, dimensions.WEATHER_PARSE_FAILURES_SQL),
