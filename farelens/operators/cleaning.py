@@ -134,3 +134,8 @@ def clean_trips(
     filter, with no shuffle.
     """
     return add_date_parts(cast_categorical(valid_trips(trips, year, month)))
+
+
+def add_date(df: DataFrame, ts: str = PICKUP, name: str = "transaction_date") -> DataFrame:
+    """Add the calendar date of ``ts`` (wall clock)."""
+    return df.withColumn(name, F.to_date(F.col(ts)))

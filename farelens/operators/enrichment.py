@@ -10,14 +10,16 @@ thousand rows, not every trip.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from farelens.columns import RAIN_THRESHOLD
+from farelens.columns import RAIN_THRESHOLD, WEATHER_STRAY_CHARS
 from farelens.functions.dates import weekday_index, weekend_flag
-from farelens.functions.text import scrub, try_number, weather_type, zero_if_missing
+from farelens.functions.predicates import is_missing
+from farelens.functions.text import scrub, try_number, weather_type
 
 # Largest dimension (in rows) that is shipped whole to every task.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -87,7 +89,7 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
     return zones.select(F.col("LocationID").cast("string").alias("LocationID"), "Borough")
 
 
-def attach_borough(
+def join_zones(
     df: DataFrame, zones: DataFrame, on: str = "PULocationID", zone_cols: Sequence[str] = ("Borough",)
 ) -> DataFrame:
     """Left join ``zone_cols`` of the zone whose LocationID equals ``on``.
@@ -102,22 +104,48 @@ def attach_borough(
     return df.join(dim, df[on] == dim["_zone_key"], "left").drop("_zone_key")
 
 
+def scrub_strings(df: DataFrame, cols: Sequence[str] | None = None, chars: str = WEATHER_STRAY_CHARS) -> DataFrame:
+    """Delete the stray characters and surrounding ASCII spaces from ``cols``
+    (every string column by default), in place."""
+    if cols is None:
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: scrub(c, chars) for c in cols})
+
+
+def coerce_numeric(df: DataFrame, col: str, to: str = "float") -> DataFrame:
+    """Parse ``col`` as a number in place; text that is not a number becomes
+    NULL instead of failing the job under ANSI mode."""
+    return df.withColumn(col, try_number(col, to))
+
+
+def fill_missing(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """Replace NULL, and NaN in floating-point columns, with a value per column."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns(
+        {c: F.when(is_missing(c, types[c]), F.lit(v).cast(types[c])).otherwise(F.col(c)) for c, v in values.items()}
+    )
+
+
+def classify_weather(
+    df: DataFrame, col: str = "Precipitation", threshold: float = RAIN_THRESHOLD, name: str = "Weather_Type"
+) -> DataFrame:
+    """Add sunny (0), cloudy (below ``threshold``, negatives too) or rainy."""
+    return df.withColumn(name, weather_type(col, threshold))
+
+
 def clean_weather(weather: DataFrame, threshold: float = RAIN_THRESHOLD) -> DataFrame:
     """Scrub the sheet's text, read precipitation as a float and classify the day.
 
-    ``station`` and ``Precipitation`` lose every U+00CA, U+00C2, U+202F and
-    U+00A0 and their surrounding ASCII spaces. Precipitation then parses as a
-    float ('NaN' to NaN, anything else that is not a number to NULL), NULL and
-    NaN become 0, and ``Weather_Type`` is sunny (0), cloudy (below 0.1,
-    negatives too) or rainy. All other columns are kept as they are.
+    In order: every string column (station, Precipitation) loses each U+00CA,
+    U+00C2, U+202F and U+00A0 and its surrounding ASCII spaces; Precipitation
+    parses as a float ('NaN' to NaN, anything else that is not a number to
+    NULL); NULL and NaN become 0; and ``Weather_Type`` is sunny (0), cloudy
+    (below 0.1, negatives too) or rainy. All other columns are kept as they are.
     """
-    cleaned = weather.withColumns(
-        {
-            "station": scrub("station"),
-            "Precipitation": zero_if_missing(try_number(scrub("Precipitation"), "float")),
-        }
-    )
-    return cleaned.withColumn("Weather_Type", weather_type("Precipitation", threshold))
+    scrubbed = scrub_strings(weather)
+    parsed = coerce_numeric(scrubbed, "Precipitation", "float")
+    filled = fill_missing(parsed, {"Precipitation": 0.0})
+    return classify_weather(filled, "Precipitation", threshold)
 
 
 def weather_parse_failures(weather: DataFrame) -> DataFrame:
@@ -132,7 +160,7 @@ def weather_parse_failures(weather: DataFrame) -> DataFrame:
     )
 
 
-def attach_weather(
+def join_weather(
     df: DataFrame, weather_clean: DataFrame, on: str = "transaction_date", cols: Sequence[str] = ("Precipitation", "Weather_Type")
 ) -> DataFrame:
     """Left join the cleaned weather of the day ``on``; a missing day gives
@@ -169,7 +197,7 @@ def pickups_by_borough(
     """
     measure = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
     per_zone = df.groupBy(on).agg(measure.alias("_n"))
-    named = attach_borough(per_zone, zones, on=on)
+    named = join_zones(per_zone, zones, on=on)
     return (
         named.groupBy("Borough")
         .agg(F.sum("_n").cast("long").alias("Pickup_Count"))

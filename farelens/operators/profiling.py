@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from farelens.columns import AMOUNT, AMOUNT_EXTREME, PASSENGERS
 from farelens.functions.binning import equal_width_bin, position_bucket, widen_constant
 from farelens.functions.dates import epoch_micros
-from farelens.functions.predicates import amount_classes, is_floating, is_missing, is_present
+from farelens.functions.predicates import amount_classes, is_floating, is_present, open_range
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -222,6 +222,15 @@ def position_profile(
     )
 
 
+def missing_profile(
+    df: DataFrame, missing_col: str, value: str, position: str, buckets: int = 100
+) -> DataFrame:
+    """The position profile of in-range ``value`` (strictly between 0 and
+    350) over the rows whose ``missing_col`` is NULL."""
+    where = open_range(value) & F.col(missing_col).isNull()
+    return position_profile(df, value, position, where, buckets)
+
+
 def approx_quantiles(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000
 ) -> DataFrame:
@@ -296,13 +305,3 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     if order_by:
         df = df.orderBy(*[F.asc_nulls_first(c) for c in order_by])
     return df.limit(n)
-
-
-def missing_mask(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
-    """NULL-or-NaN test per column, keyed by name."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return {c: is_missing(c, types[c]) for c in cols}
-
-
-def is_numeric(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.IntegerType, T.LongType, T.FloatType, T.DoubleType))

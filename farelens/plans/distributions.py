@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.columns import AMOUNT, AMOUNT_EXTREME, DISTANCE, PASSENGERS, PICKUP
-from farelens.functions.predicates import open_range
 from farelens.operators import profiling
 from farelens.plans.audits import TRIP_NUMERIC_COLUMNS, trip_numeric_columns
 from farelens.plans.common import checked_trips
@@ -99,8 +98,7 @@ def missing_passenger_amount_profile(
     """The pickup-time profile of in-range amounts for trips whose passenger
     count is missing."""
     trips = checked_trips(spark, data_dir)
-    where = open_range(AMOUNT) & F.col(PASSENGERS).isNull()
-    return profiling.position_profile(trips, AMOUNT, PICKUP, where, buckets)
+    return profiling.missing_profile(trips, PASSENGERS, AMOUNT, PICKUP, buckets)
 
 
 MISSING_PASSENGER_AMOUNT_PROFILE_SQL = _profile_sql(

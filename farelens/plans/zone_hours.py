@@ -123,7 +123,7 @@ def borough_hour_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
     sums are rolled up to boroughs.
     """
     valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
-    sums = enrichment.attach_borough(aggregates.zone_hour_sums(valid), read_zones(spark, data_dir))
+    sums = enrichment.join_zones(aggregates.zone_hour_sums(valid), read_zones(spark, data_dir))
     return sums.groupBy("Borough", "transaction_date", "transaction_hour").agg(
         F.sum("trip_count").alias("trip_count"),
         (F.sum("sum_trip_distance") / F.sum("trip_count")).alias("mean_trip_distance"),
@@ -186,7 +186,7 @@ def top_pickup_zones(
         "rank",
         F.row_number().over(Window.orderBy(F.desc("trip_count"), F.asc(PICKUP_ZONE))).cast("int"),
     )
-    named = enrichment.attach_borough(ranked, read_zones(spark, data_dir), zone_cols=("Zone", "Borough"))
+    named = enrichment.join_zones(ranked, read_zones(spark, data_dir), zone_cols=("Zone", "Borough"))
     return named.select("rank", PICKUP_ZONE, "trip_count", "Zone", "Borough")
 
 
@@ -316,7 +316,7 @@ def borough_day_fare_trend(
     per_zone_day = valid.groupBy(PICKUP_ZONE, F.to_date(PICKUP).alias("transaction_date")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("amount")
     )
-    named = enrichment.attach_borough(per_zone_day, read_zones(spark, data_dir))
+    named = enrichment.join_zones(per_zone_day, read_zones(spark, data_dir))
     return named.groupBy("Borough", "transaction_date").agg(
         F.sum("n").alias("trip_count"), (F.sum("amount") / F.sum("n")).alias("mean_total_amount")
     )

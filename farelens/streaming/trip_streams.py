@@ -81,7 +81,7 @@ def amount_audit_totals(trips: DataFrame) -> DataFrame:
 def borough_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Running pickups per borough; unmatched zones and NULL boroughs under
     NULL. The checked zone lookup is joined to each micro-batch."""
-    named = enrichment.attach_borough(trips.select(PICKUP_ZONE), zones)
+    named = enrichment.join_zones(trips.select(PICKUP_ZONE), zones)
     return named.groupBy("Borough").agg(F.count(F.lit(1)).alias("Pickup_Count"))
 
 

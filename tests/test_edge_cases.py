@@ -115,7 +115,7 @@ def test_repeated_dimension_key_is_rejected(spark):
     zones = spark.createDataFrame([(1, "Queens", "A"), (1, "Bronx", "B")], "LocationID int, Borough string, Zone string")
     facts = spark.createDataFrame([(1,)], "PULocationID int")
     with pytest.raises(enrichment.DimensionKeyError):
-        enrichment.attach_borough(facts, zones)
+        enrichment.join_zones(facts, zones)
 
 
 def test_null_dimension_key_is_rejected(spark):
@@ -125,13 +125,13 @@ def test_null_dimension_key_is_rejected(spark):
     )
     facts = spark.createDataFrame([(dt.date(2024, 9, 1),)], "transaction_date date")
     with pytest.raises(enrichment.DimensionKeyError):
-        enrichment.attach_weather(facts, weather)
+        enrichment.join_weather(facts, weather)
 
 
 def test_left_join_keeps_unmatched_zone(spark):
     zones = spark.createDataFrame([(1, "Queens"), (2, None), (3, "Unknown")], "LocationID int, Borough string")
     facts = spark.createDataFrame([(1,), (2,), (3,), (110,)], "PULocationID int")
-    got = {r.PULocationID: r.Borough for r in enrichment.attach_borough(facts, zones).collect()}
+    got = {r.PULocationID: r.Borough for r in enrichment.join_zones(facts, zones).collect()}
     assert got == {1: "Queens", 2: None, 3: "Unknown", 110: None}
 
 
@@ -339,3 +339,52 @@ def test_zone_hour_stats_means(spark):
         "161", 2.0, 15.0, 2,
     )
     assert (row.transaction_month, row.transaction_day, row.transaction_hour) == (9, 10, 8)
+
+
+def test_single_calendar_steps(spark):
+    from farelens.operators import calendar
+
+    df = spark.createDataFrame([("2024-09-01",), ("2024-09-02",), (None,)], "transaction_date string")
+    out = calendar.add_holiday(calendar.add_weekend(calendar.add_weekday(df)), ["2024-09-02"]).collect()
+    assert [(r.transaction_week_day, r.weekend, r.is_holiday) for r in out] == [
+        (6, True, False), (0, False, True), (None, False, False),
+    ]
+
+
+def test_weather_steps_in_order(spark):
+    df = spark.createDataFrame([("Â 0.05 ",), ("T",), ("NaN",), ("0.1",)], "Precipitation string")
+    scrubbed = enrichment.scrub_strings(df)
+    parsed = enrichment.coerce_numeric(scrubbed, "Precipitation", "float")
+    filled = enrichment.fill_missing(parsed, {"Precipitation": 0.0})
+    typed = enrichment.classify_weather(filled)
+    got = [(round(r.Precipitation, 3), r.Weather_Type) for r in typed.collect()]
+    assert got == [(0.05, "cloudy"), (0.0, "sunny"), (0.0, "sunny"), (0.1, "rainy")]
+    assert [r.Precipitation for r in parsed.collect()][1] is None
+
+
+def test_encoder_steps_match_the_pipeline(spark):
+    df = spark.createDataFrame([("2",), ("10",), ("7",), ("7",)], "c string")
+    assembled = features.assemble_features(features.one_hot(features.index_categories(df, ["c"]), ["c"]), ["c_encoded"])
+    got = {r.c: (r.c_index, r.features.toArray().tolist()) for r in assembled.collect()}
+    assert got == {"7": (0.0, [1.0, 0.0]), "10": (1.0, [0.0, 1.0]), "2": (2.0, [0.0, 0.0])}
+
+
+def test_train_test_split_keyed_is_repeatable_and_disjoint(spark):
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    train, test = features.train_test_split(df, (0.8, 0.2), 10, keys=["k"])
+    a = {r.k for r in train.collect()}
+    b = {r.k for r in test.collect()}
+    assert not a & b and len(a) + len(b) == 2000
+    assert 0.75 < len(a) / 2000 < 0.85
+    train2, _ = features.train_test_split(df.repartition(7), (0.8, 0.2), 10, keys=["k"])
+    assert {r.k for r in train2.collect()} == a
+    rtrain, rtest = features.train_test_split(df, (0.8, 0.2), 10)
+    assert rtrain.count() + rtest.count() == 2000
+
+
+def test_missing_profile_uses_in_range_rows_with_missing_values(spark):
+    base = dt.datetime(2024, 9, 1)
+    rows = [(base, None, 10.0), (base + dt.timedelta(hours=1), None, 500.0), (base + dt.timedelta(hours=2), 1, 20.0)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, p long, total_amount double")
+    got = [(r.bucket, r.trip_count, r.mean_total_amount) for r in profiling.missing_profile(df, "p", "total_amount", "t").collect()]
+    assert got == [(0, 1, 10.0)]

@@ -61,7 +61,7 @@ def test_quarantine_valid_rows_equal_clean_trips(spark, odd, scratch_dir):
 
 def test_left_joins_keep_row_count(spark, odd):
     stats = zone_hours.zone_hour_stats(spark, odd)
-    with_borough = enrichment.attach_borough(stats, read_zones(spark, odd))
+    with_borough = enrichment.join_zones(stats, read_zones(spark, odd))
     assert with_borough.count() == stats.count()
 
 
