@@ -178,7 +178,7 @@ def test_calendar_flags_literal_week(spark):
 
 
 def test_weather_cleaning_literal_cases(spark):
-    # Raw precipitation texts with the stray characters of a Latin-1 sheet.
+    # Made-up precipitation texts, with stray characters like those of a mis-decoded Latin-1 sheet.
     raw = [
         "0.00", "T", "NaN", "", None, "0.05", "-0.2", "Â 0.03", "0.1", "0.42Ê", " 1.25 ",
         " 0.07 ", "M", "\t0.3",
@@ -203,6 +203,7 @@ def test_weather_cleaning_literal_cases(spark):
 def test_scrub_is_idempotent_and_keeps_tabs(spark):
     from farelens.functions.text import scrub
 
+    # Made-up text with stray characters around a tab.
     df = spark.createDataFrame([("Â  a\tb Ê",), ("plain",), (None,)], "s string")
     once = df.select(scrub("s").alias("s"))
     twice = once.select(scrub("s").alias("s"))
@@ -352,6 +353,7 @@ def test_single_calendar_steps(spark):
 
 
 def test_weather_steps_in_order(spark):
+    # Made-up raw texts, one with stray characters.
     df = spark.createDataFrame([("Â 0.05 ",), ("T",), ("NaN",), ("0.1",)], "Precipitation string")
     scrubbed = enrichment.scrub_strings(df)
     parsed = enrichment.coerce_numeric(scrubbed, "Precipitation", "float")
