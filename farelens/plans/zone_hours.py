@@ -182,6 +182,7 @@ def top_pickup_zones(
     valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
     counts = valid.groupBy(PICKUP_ZONE).agg(F.count(F.lit(1)).alias("trip_count"))
     top = counts.orderBy(F.desc("trip_count"), F.asc(PICKUP_ZONE)).limit(n)
+    # At most n rows reach this window.
     ranked = top.withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.desc("trip_count"), F.asc(PICKUP_ZONE))).cast("int"),
