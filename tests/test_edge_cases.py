@@ -390,3 +390,31 @@ def test_missing_profile_uses_in_range_rows_with_missing_values(spark):
     df = spark.createDataFrame(rows, "t timestamp_ntz, p long, total_amount double")
     got = [(r.bucket, r.trip_count, r.mean_total_amount) for r in profiling.missing_profile(df, "p", "total_amount", "t").collect()]
     assert got == [(0, 1, 10.0)]
+
+
+def test_count_where_and_amount_audit(spark):
+    values = [(-1.0, 1), (0.0, 0), (20.0, 2), (350.0, None), (400.0, 1), (1200.0, 1), (NAN, 1), (None, 3)]
+    df = spark.createDataFrame(values, "total_amount double, passenger_count long")
+    row = profiling.amount_audit(df).first()
+    assert (row.trips_total, row.passengers_above_0) == (8, 6)
+    assert (row.amount_missing, row.amount_below_0, row.amount_zero, row.amount_in_range) == (2, 1, 1, 1)
+    assert (row.amount_350, row.amount_above_350, row.amount_above_1000) == (1, 2, 1)
+    from pyspark.sql import functions as F
+
+    counts = profiling.count_where(df, {"big": F.col("total_amount") > 300, "none": F.col("passenger_count").isNull()})
+    assert counts.first().asDict() == {"big": 4, "none": 1}
+
+
+def test_filters_and_projection(spark):
+    df = spark.createDataFrame([(1, None), (2, 5.0), (3, 500.0)], "k int, total_amount double")
+    assert [r.k for r in cleaning.filter_compare(df, "total_amount", ">", 350).collect()] == [3]
+    assert [r.k for r in cleaning.filter_compare(df, "total_amount", "<=", 5).collect()] == [2]
+    assert [r.k for r in cleaning.filter_missing(df, "total_amount").collect()] == [1]
+    assert cleaning.select_columns(df, ["total_amount"]).columns == ["total_amount"]
+    with pytest.raises(ValueError):
+        cleaning.filter_compare(df, "k", "~", 1)
+
+
+def test_add_date_is_wall_clock_date(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 9, 30, 23, 59, 59),)], "t timestamp_ntz")
+    assert cleaning.add_date(df, "t").first().transaction_date == dt.date(2024, 9, 30)
