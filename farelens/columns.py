@@ -4,7 +4,7 @@ from __future__ import annotations
 
 # The nine trip columns the cleaning chain keeps; a NULL or NaN in any of them
 # makes a trip incomplete.
-REFERENCE_COLUMNS = (
+CLEANING_COLUMNS = (
     "tpep_pickup_datetime",
     "tpep_dropoff_datetime",
     "passenger_count",

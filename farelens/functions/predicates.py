@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.columns import AMOUNT_EXTREME, AMOUNT_HIGH, AMOUNT_LOW, REFERENCE_COLUMNS
+from farelens.columns import AMOUNT_EXTREME, AMOUNT_HIGH, AMOUNT_LOW, CLEANING_COLUMNS
 
 _FLOATING = (T.FloatType, T.DoubleType)
 
@@ -44,7 +44,7 @@ def is_present(c: str | Column, dtype: T.DataType) -> Column:
     return c.isNotNull() & ~F.isnan(c) if is_floating(dtype) else c.isNotNull()
 
 
-def complete(schema: T.StructType, cols: Iterable[str] = REFERENCE_COLUMNS) -> Column:
+def complete(schema: T.StructType, cols: Iterable[str] = CLEANING_COLUMNS) -> Column:
     """True when none of ``cols`` is NULL or NaN."""
     types = {f.name: f.dataType for f in schema.fields}
     cond = F.lit(True)

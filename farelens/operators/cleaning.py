@@ -22,7 +22,7 @@ from farelens.columns import (
     DEFAULT_YEAR,
     PASSENGERS,
     PICKUP,
-    REFERENCE_COLUMNS,
+    CLEANING_COLUMNS,
 )
 from farelens.functions.dates import date_parts
 from farelens.functions.predicates import compare, complete, in_month, open_range
@@ -108,9 +108,9 @@ def valid_trip_condition(
     schema: T.StructType, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
 ) -> Column:
     """A valid trip: amount strictly between 0 and 350, none of the nine
-    reference columns NULL or NaN, pickup in the month (any month when
+    cleaning columns NULL or NaN, pickup in the month (any month when
     ``year`` is None) and at least one passenger."""
-    cond = open_range(AMOUNT) & complete(schema, REFERENCE_COLUMNS)
+    cond = open_range(AMOUNT) & complete(schema, CLEANING_COLUMNS)
     if year is not None:
         cond = cond & in_month(PICKUP, schema[PICKUP].dataType, year, month)
     return cond & (F.col(PASSENGERS) > 0)
@@ -119,8 +119,8 @@ def valid_trip_condition(
 def valid_trips(
     trips: DataFrame, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
 ) -> DataFrame:
-    """The nine reference columns of valid trips, repeats kept."""
-    nine = trips.select(*REFERENCE_COLUMNS)
+    """The nine cleaning columns of valid trips, repeats kept."""
+    nine = trips.select(*CLEANING_COLUMNS)
     return nine.where(valid_trip_condition(nine.schema, year, month))
 
 

@@ -14,7 +14,7 @@ from farelens.columns import (
     PASSENGERS,
     PAYMENT,
     PICKUP,
-    REFERENCE_COLUMNS,
+    CLEANING_COLUMNS,
 )
 from farelens.functions.predicates import complete, in_month, open_range, outlier_class
 from farelens.operators import profiling
@@ -94,14 +94,14 @@ SELECT passenger_count, count(*) AS trip_count FROM trips GROUP BY passenger_cou
 
 
 def trip_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULLs per reference column among trips with an in-range amount,
+    """NULLs per cleaning column among trips with an in-range amount,
     before incomplete rows are dropped. NaN is not counted."""
     trips = checked_trips(spark, data_dir)
-    return profiling.null_counts(trips.where(open_range(AMOUNT)), REFERENCE_COLUMNS)
+    return profiling.null_counts(trips.where(open_range(AMOUNT)), CLEANING_COLUMNS)
 
 
 TRIP_NULL_AUDIT_SQL = "SELECT " + ",\n       ".join(
-    f"count_if({c} IS NULL) AS {c}" for c in REFERENCE_COLUMNS
+    f"count_if({c} IS NULL) AS {c}" for c in CLEANING_COLUMNS
 ) + "\nFROM trips WHERE total_amount > 0 AND total_amount < 350"
 
 
@@ -185,13 +185,13 @@ def cleaning_step_counts(
     zone-hour) collapses the data to at most a few rows per zone-hour; the
     step counts and the number of groups are read off that small result.
     """
-    trips = checked_trips(spark, data_dir).select(*REFERENCE_COLUMNS)
+    trips = checked_trips(spark, data_dir).select(*CLEANING_COLUMNS)
     schema = trips.schema
     def passed(cond):
         return F.coalesce(cond, F.lit(False))
 
     s2 = passed(open_range(AMOUNT))
-    s3 = s2 & passed(complete(schema, REFERENCE_COLUMNS))
+    s3 = s2 & passed(complete(schema, CLEANING_COLUMNS))
     s4 = s3 & passed(in_month(PICKUP, schema[PICKUP].dataType, year, month))
     s5 = s4 & passed(F.col(PASSENGERS) > 0)
     stage = F.lit(1) + s2.cast("int") + s3.cast("int") + s4.cast("int") + s5.cast("int")
@@ -293,7 +293,7 @@ def reject_reason(schema: T.StructType, year: int, month: int):
     """First cleaning rule a row breaks, in the chain's order; NULL if none."""
     return (
         F.when(~F.coalesce(open_range(AMOUNT), F.lit(False)), F.lit("amount_out_of_range"))
-        .when(~complete(schema, REFERENCE_COLUMNS), F.lit("missing_value"))
+        .when(~complete(schema, CLEANING_COLUMNS), F.lit("missing_value"))
         .when(~in_month(PICKUP, schema[PICKUP].dataType, year, month), F.lit("outside_month"))
         .when(~(F.col(PASSENGERS) > 0), F.lit("no_passengers"))
     )

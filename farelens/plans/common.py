@@ -1,10 +1,11 @@
-"""Pieces shared by the named jobs: checked inputs and the reference SQL for
-a valid trip.
+"""Pieces shared by the named jobs: checked inputs and the SQL statements of
+a valid trip and of the zone-hour statistics.
 
-Each job module keeps, beside a job, a SQL text that states the same result
-over views named ``trips``, ``zones``, ``weather`` and ``holidays``. The
-texts use only standard SQL that DuckDB runs, so tests can compare every job
-with an independent engine.
+Each job module keeps, beside a job, a SQL statement of the same result over
+views named ``trips``, ``zones``, ``weather`` and ``holidays``. The
+statements use only SQL that DuckDB runs, so tests can compare every job with
+an independent engine. DuckDB reads a NaN from these Parquet files in a way
+its ``isnan`` misses inside filters, so the statements test NaN as text.
 """
 
 from __future__ import annotations

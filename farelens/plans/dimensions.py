@@ -25,8 +25,6 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.clean_weather(read_weather(spark, data_dir))
 
 
-CLEAN_WEATHER_REFERENCE_SQL = CLEAN_WEATHER_SQL
-
 
 def weather_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather days whose precipitation text is not a usable number."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.columns import PICKUP, REFERENCE_COLUMNS
+from farelens.columns import PICKUP, CLEANING_COLUMNS
 from farelens.operators import cleaning, profiling
 from farelens.runtime import run_dir, stable_dir
 from farelens.sources.readers import TRIP_VIEW, read_trips, sql_view
@@ -56,16 +56,16 @@ def trip_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of the nine reference columns in sorted order."""
-    nine = read_trips(spark, data_dir).select(*REFERENCE_COLUMNS)
-    return profiling.preview(nine, n, order_by=REFERENCE_COLUMNS)
+    """The first ``n`` rows of the nine cleaning columns in sorted order."""
+    nine = read_trips(spark, data_dir).select(*CLEANING_COLUMNS)
+    return profiling.preview(nine, n, order_by=CLEANING_COLUMNS)
 
 
 TRIP_PREVIEW_SQL = (
     "SELECT "
-    + ", ".join(REFERENCE_COLUMNS)
+    + ", ".join(CLEANING_COLUMNS)
     + " FROM trips ORDER BY "
-    + ", ".join(f"{c} ASC NULLS FIRST" for c in REFERENCE_COLUMNS)
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in CLEANING_COLUMNS)
     + " LIMIT 20"
 )
 

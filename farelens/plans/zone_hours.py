@@ -61,8 +61,6 @@ def zone_hour_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
     return aggregates.zone_hour_stats(valid)
 
 
-ZONE_HOUR_STATS_REFERENCE_SQL = ZONE_HOUR_STATS_SQL
-
 # Columns of the month-partitioned zone-hour folder, partition columns last.
 _MONTHLY_SCHEMA = T.StructType(
     [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from farelens.columns import REFERENCE_COLUMNS
+from farelens.columns import CLEANING_COLUMNS
 
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 _INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -41,7 +41,7 @@ def schema_report_rows(schema: T.StructType) -> list[tuple]:
     """
     fields = {f.name: f.dataType for f in schema.fields}
     rows = []
-    for name in REFERENCE_COLUMNS:
+    for name in CLEANING_COLUMNS:
         dtype = fields.get(name)
         if dtype is None:
             rows.append((name, False, None, False))

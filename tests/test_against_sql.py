@@ -1,5 +1,6 @@
-"""Every job that has a reference SQL text returns the same rows as that
-text run in DuckDB, on the regular tables and on the tables with odd rows."""
+"""Every job that has a SQL statement of its result returns the same rows
+as that statement run in DuckDB, on the regular tables and on the tables
+with odd rows."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from farelens.plans import audits, dimensions, distributions, enriched, loading,
 from tests.compare import assert_matches_sql
 
 CASES = [
-    (zone_hours.zone_hour_stats, zone_hours.ZONE_HOUR_STATS_REFERENCE_SQL),
+    (zone_hours.zone_hour_stats, zone_hours.ZONE_HOUR_STATS_SQL),
     (zone_hours.clean_trips, zone_hours.CLEAN_TRIPS_SQL),
     (zone_hours.zone_hour_stats_monthly, zone_hours.ZONE_HOUR_STATS_MONTHLY_SQL),
     (zone_hours.borough_hour_stats, zone_hours.BOROUGH_HOUR_STATS_SQL),
@@ -22,7 +23,7 @@ CASES = [
     (zone_hours.borough_day_fare_trend, zone_hours.BOROUGH_DAY_FARE_TREND_SQL),
     (audits.trip_duration_audit, audits.TRIP_DURATION_AUDIT_SQL),
     (dimensions.zone_dimension, dimensions.ZONE_DIMENSION_SQL),
-    (dimensions.clean_weather, dimensions.CLEAN_WEATHER_REFERENCE_SQL),
+    (dimensions.clean_weather, dimensions.CLEAN_WEATHER_SQL),
     (dimensions.weather_parse_failures, dimensions.WEATHER_PARSE_FAILURES_SQL),
     (dimensions.calendar_flags, dimensions.CALENDAR_FLAGS_SQL),
     (dimensions.dimension_key_check, dimensions.DIMENSION_KEY_CHECK_SQL),
@@ -51,19 +52,19 @@ CASES = [
     (loading.trip_partitioned_save, loading.TRIP_PARTITIONED_SAVE_SQL),
     (modelling.varying_feature_columns, modelling.VARYING_FEATURE_COLUMNS_SQL),
     (modelling.fare_encoder_dictionary, modelling.FARE_ENCODER_DICTIONARY_SQL),
-    (streams.zone_hour_stats_stream, zone_hours.ZONE_HOUR_STATS_REFERENCE_SQL),
+    (streams.zone_hour_stats_stream, zone_hours.ZONE_HOUR_STATS_SQL),
     (streams.trip_amount_audit_stream, streams.AMOUNT_AUDIT_STREAM_SQL),
     (streams.borough_pickups_stream, zone_hours.BOROUGH_PICKUPS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_its_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql, rel=1e-9)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_job_matches_its_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql, rel=1e-9)
 
 
