@@ -58,9 +58,12 @@ def _trip_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return trip_streams.trip_file_stream(spark, data_dir, schema, TRIP_FILE_GLOB, max_files_per_trigger)
 
 
-def _run(totals: DataFrame, base: str) -> None:
+def _run(totals: DataFrame, base: str) -> int | None:
+    """Process the files present, then stop; the last batch id written, if
+    this run wrote one."""
     query = trip_streams.start_totals(totals, f"{base}/result", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
+    return trip_streams.last_written_epoch(query)
 
 
 def zone_hour_stats_stream(
@@ -70,8 +73,8 @@ def zone_hour_stats_stream(
     over the arriving trip files; equal to the batch job once all files are
     processed."""
     base = output_dir or run_dir(spark, "zone_hour_stats_stream")
-    _run(trip_streams.zone_hour_totals(_trip_stream(spark, data_dir, max_files_per_trigger)), base)
-    totals = trip_streams.latest_result(spark, f"{base}/result", ZONE_HOUR_TOTALS_SCHEMA)
+    epoch = _run(trip_streams.zone_hour_totals(_trip_stream(spark, data_dir, max_files_per_trigger)), base)
+    totals = trip_streams.latest_result(spark, f"{base}/result", ZONE_HOUR_TOTALS_SCHEMA, epoch)
     return trip_streams.zone_hour_stats_from_totals(totals)
 
 
@@ -80,8 +83,8 @@ def trip_amount_audit_stream(
 ) -> DataFrame:
     """Running audit counts (all trips, passengers above 0, amount classes)."""
     base = output_dir or run_dir(spark, "trip_amount_audit_stream")
-    _run(trip_streams.amount_audit_totals(_trip_stream(spark, data_dir, max_files_per_trigger)), base)
-    return trip_streams.latest_result(spark, f"{base}/result", AMOUNT_AUDIT_SCHEMA)
+    epoch = _run(trip_streams.amount_audit_totals(_trip_stream(spark, data_dir, max_files_per_trigger)), base)
+    return trip_streams.latest_result(spark, f"{base}/result", AMOUNT_AUDIT_SCHEMA, epoch)
 
 
 def borough_pickups_stream(
@@ -90,8 +93,8 @@ def borough_pickups_stream(
     """Running pickups per borough over the arriving trip files."""
     base = output_dir or run_dir(spark, "borough_pickups_stream")
     stream = _trip_stream(spark, data_dir, max_files_per_trigger)
-    _run(trip_streams.borough_totals(stream, read_zones(spark, data_dir)), base)
-    return trip_streams.latest_result(spark, f"{base}/result", BOROUGH_PICKUPS_SCHEMA)
+    epoch = _run(trip_streams.borough_totals(stream, read_zones(spark, data_dir)), base)
+    return trip_streams.latest_result(spark, f"{base}/result", BOROUGH_PICKUPS_SCHEMA, epoch)
 
 
 # The batch statement of the running audit, over a view named ``trips``.

@@ -129,12 +129,24 @@ def start_totals(
     return writer.start()
 
 
-def latest_result(spark: SparkSession, result_dir: str, schema: StructType) -> DataFrame:
+def last_written_epoch(query: StreamingQuery) -> int | None:
+    """Batch id of the last micro-batch a finished query ran on new rows, or
+    None when this run processed nothing (idle progress reports no batch)."""
+    ids = [p.batchId for p in query.recentProgress if p.numInputRows > 0]
+    return max(ids) if ids else None
+
+
+def latest_result(spark: SparkSession, result_dir: str, schema: StructType, epoch: int | None = None) -> DataFrame:
     """The most recent complete result written by ``start_totals``.
 
-    Returns an empty frame when no batch has been written yet.
+    With ``epoch`` (known from the query that just ran) only that partition
+    is read; otherwise the highest epoch present is found first. Returns an
+    empty frame when no batch has been written yet.
     """
     full = StructType(schema.fields + [StructField("epoch", LongType())])
+    if epoch is not None:
+        stored = spark.read.schema(full).option("basePath", result_dir).parquet(f"{result_dir}/epoch={epoch}")
+        return stored.drop("epoch")
     try:
         stored = spark.read.schema(full).parquet(result_dir)
     except Exception as err:

@@ -51,6 +51,10 @@ def test_zone_hour_stream_resumes_and_equals_batch(spark, odd, scratch_dir):
     batch = zone_hours.zone_hour_stats(spark, odd)
     assert_same_rows(spark_rows(final), spark_rows(batch), rel=1e-9)
 
+    # A run that finds no new file leaves the result as it was.
+    idle = streams.zone_hour_stats_stream(spark, source, output_dir=out)
+    assert_same_rows(spark_rows(idle), spark_rows(batch), rel=1e-9)
+
 
 def test_audit_and_borough_streams_resume(spark, odd, scratch_dir):
     stage = os.path.join(scratch_dir, "staged")
