@@ -27,6 +27,10 @@ PASSENGERS = "passenger_count"
 PICKUP_ZONE = "PULocationID"
 PAYMENT = "payment_type"
 
+# Partition columns of the trip table as stored by month.
+PICKUP_YEAR = "pickup_year"
+PICKUP_MONTH = "pickup_month"
+
 # Accepted amount range; both bounds are exclusive.
 AMOUNT_LOW = 0.0
 AMOUNT_HIGH = 350.0

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.columns import AMOUNT_EXTREME, AMOUNT_HIGH, AMOUNT_LOW, CLEANING_COLUMNS
+from farelens.columns import AMOUNT_EXTREME, AMOUNT_HIGH, AMOUNT_LOW, CLEANING_COLUMNS, PICKUP_MONTH, PICKUP_YEAR
 
 _FLOATING = (T.FloatType, T.DoubleType)
 
@@ -98,6 +98,16 @@ def in_month(c: str, dtype: T.DataType, year: int, month: int) -> Column:
     return (col >= wall_clock_literal(start, dtype)) & (col < wall_clock_literal(nxt, dtype))
 
 
+def month_partition(schema: T.StructType, year: int, month: int) -> Column | None:
+    """Equality tests on the pickup_year and pickup_month columns when the
+    table is stored partitioned by them, so that Spark reads only that
+    month's folder; None for a table without them."""
+    names = {f.name for f in schema.fields}
+    if PICKUP_YEAR in names and PICKUP_MONTH in names:
+        return (F.col(PICKUP_YEAR) == F.lit(year)) & (F.col(PICKUP_MONTH) == F.lit(month))
+    return None
+
+
 def amount_classes(c: str | Column) -> dict[str, Column]:
     """The six classes that partition every amount, NULL and NaN included.
 

@@ -25,7 +25,7 @@ from farelens.columns import (
     CLEANING_COLUMNS,
 )
 from farelens.functions.dates import date_parts
-from farelens.functions.predicates import compare, complete, in_month, open_range
+from farelens.functions.predicates import compare, complete, in_month, month_partition, open_range
 
 # Types the numeric profiles cover; decimal, smallint and tinyint are skipped.
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -78,8 +78,11 @@ def drop_incomplete(df: DataFrame, subset: Iterable[str] | None = None) -> DataF
 def filter_month(
     df: DataFrame, ts: str = PICKUP, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
-    """Keep rows whose ``ts`` falls in one calendar month (wall clock)."""
-    return df.where(in_month(ts, df.schema[ts].dataType, year, month))
+    """Keep rows whose ``ts`` falls in one calendar month (wall clock). On a
+    table partitioned by pickup year and month only that month is read."""
+    cond = in_month(ts, df.schema[ts].dataType, year, month)
+    partition = month_partition(df.schema, year, month) if ts == PICKUP else None
+    return df.where(cond if partition is None else partition & cond)
 
 
 def add_row_id(df: DataFrame, name: str = "index") -> DataFrame:
@@ -113,6 +116,9 @@ def valid_trip_condition(
     cond = open_range(AMOUNT) & complete(schema, CLEANING_COLUMNS)
     if year is not None:
         cond = cond & in_month(PICKUP, schema[PICKUP].dataType, year, month)
+        partition = month_partition(schema, year, month)
+        if partition is not None:
+            cond = partition & cond
     return cond & (F.col(PASSENGERS) > 0)
 
 
@@ -120,8 +126,7 @@ def valid_trips(
     trips: DataFrame, year: int | None = DEFAULT_YEAR, month: int | None = DEFAULT_MONTH
 ) -> DataFrame:
     """The nine cleaning columns of valid trips, repeats kept."""
-    nine = trips.select(*CLEANING_COLUMNS)
-    return nine.where(valid_trip_condition(nine.schema, year, month))
+    return trips.where(valid_trip_condition(trips.schema, year, month)).select(*CLEANING_COLUMNS)
 
 
 def clean_trips(

@@ -82,3 +82,19 @@ def test_table_shape_and_preview(spark, odd):
     assert shape.row_count == raw.count()
     assert shape.column_count == 19 and shape.column_names == raw.columns
     assert loading.trip_preview(spark, odd).count() == 20
+
+
+def test_month_filter_prunes_a_month_partitioned_trip_table(spark, odd, scratch_dir):
+    import contextlib
+    import io
+
+    folder = os.path.join(scratch_dir, "by_month_data")
+    loading.trip_partitioned_save(spark, odd, location=os.path.join(folder, "trips.parquet"))
+    stats = zone_hours.zone_hour_stats(spark, folder)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stats.explain(mode="formatted")
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(pickup_year" in plan and "(pickup_month#" in plan
+    assert_same_rows(spark_rows(stats), spark_rows(zone_hours.zone_hour_stats(spark, odd)))
+    assert zone_hours.clean_trips(spark, folder).count() == zone_hours.clean_trips(spark, odd).count()
