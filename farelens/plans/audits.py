@@ -16,7 +16,7 @@ from farelens.columns import (
     PICKUP,
     CLEANING_COLUMNS,
 )
-from farelens.functions.predicates import complete, in_month, open_range, outlier_class
+from farelens.functions.predicates import complete, in_month, month_partition, open_range, outlier_class
 from farelens.operators import profiling
 from farelens.operators.cleaning import columns_of_kind
 from farelens.plans.common import checked_trips
@@ -152,9 +152,13 @@ SELECT *, count(*) AS copies FROM trips GROUP BY ALL HAVING count(*) > 1
 def out_of_month_trips(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
-    """Raw trips per pickup date outside the file's month."""
+    """Raw trips per pickup date outside the file's month. On a table
+    partitioned by pickup month, the month's own partition is not read."""
     trips = checked_trips(spark, data_dir)
     outside = ~in_month(PICKUP, trips.schema[PICKUP].dataType, year, month)
+    partition = month_partition(trips.schema, year, month)
+    if partition is not None:
+        outside = ~partition & outside
     return (
         trips.where(outside)
         .groupBy(F.to_date(PICKUP).alias("pickup_date"))

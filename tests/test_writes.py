@@ -98,3 +98,8 @@ def test_month_filter_prunes_a_month_partitioned_trip_table(spark, odd, scratch_
     assert "PartitionFilters: [isnotnull(pickup_year" in plan and "(pickup_month#" in plan
     assert_same_rows(spark_rows(stats), spark_rows(zone_hours.zone_hour_stats(spark, odd)))
     assert zone_hours.clean_trips(spark, folder).count() == zone_hours.clean_trips(spark, odd).count()
+    from farelens.plans import audits
+
+    assert_same_rows(
+        spark_rows(audits.out_of_month_trips(spark, folder)), spark_rows(audits.out_of_month_trips(spark, odd))
+    )
