@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from farelens.runtime import run_dir
 from farelens.sources.readers import read_zones
-from farelens.sources.schema_check import require_trip_schema
+from farelens.sources.schema_check import require_schema, require_trip_schema
 from farelens.streaming import trip_streams
 
 TRIP_FILE_GLOB = "trips*.parquet"
@@ -51,10 +51,21 @@ BOROUGH_PICKUPS_SCHEMA = T.StructType(
 )
 
 
-def _trip_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    # The schema comes from the footers of the trip files already present.
+def trip_stream_schema(spark: SparkSession, data_dir: str) -> T.StructType:
+    """The checked schema of the trip files already in ``data_dir``."""
     present = spark.read.option("pathGlobFilter", TRIP_FILE_GLOB).parquet(data_dir)
-    schema = require_trip_schema(present).schema
+    return require_trip_schema(present).schema
+
+
+def _trip_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None, schema: T.StructType | None = None
+) -> DataFrame:
+    """Trip files of ``data_dir`` as a stream. Without ``schema`` it is read
+    from the files already present; give it to start on an empty folder."""
+    if schema is None:
+        schema = trip_stream_schema(spark, data_dir)
+    else:
+        require_schema(schema)
     return trip_streams.trip_file_stream(spark, data_dir, schema, TRIP_FILE_GLOB, max_files_per_trigger)
 
 
@@ -67,32 +78,38 @@ def _run(totals: DataFrame, base: str) -> int | None:
 
 
 def zone_hour_stats_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Zone-hour statistics of valid September 2024 trips, kept by a stream
     over the arriving trip files; equal to the batch job once all files are
     processed."""
     base = output_dir or run_dir(spark, "zone_hour_stats_stream")
-    epoch = _run(trip_streams.zone_hour_totals(_trip_stream(spark, data_dir, max_files_per_trigger)), base)
+    epoch = _run(trip_streams.zone_hour_totals(_trip_stream(spark, data_dir, max_files_per_trigger, schema)), base)
     totals = trip_streams.latest_result(spark, f"{base}/result", ZONE_HOUR_TOTALS_SCHEMA, epoch)
     return trip_streams.zone_hour_stats_from_totals(totals)
 
 
 def trip_amount_audit_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Running audit counts (all trips, passengers above 0, amount classes)."""
     base = output_dir or run_dir(spark, "trip_amount_audit_stream")
-    epoch = _run(trip_streams.amount_audit_totals(_trip_stream(spark, data_dir, max_files_per_trigger)), base)
+    epoch = _run(trip_streams.amount_audit_totals(_trip_stream(spark, data_dir, max_files_per_trigger, schema)), base)
     return trip_streams.latest_result(spark, f"{base}/result", AMOUNT_AUDIT_SCHEMA, epoch)
 
 
 def borough_pickups_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Running pickups per borough over the arriving trip files."""
     base = output_dir or run_dir(spark, "borough_pickups_stream")
-    stream = _trip_stream(spark, data_dir, max_files_per_trigger)
+    stream = _trip_stream(spark, data_dir, max_files_per_trigger, schema)
     epoch = _run(trip_streams.borough_totals(stream, read_zones(spark, data_dir)), base)
     return trip_streams.latest_result(spark, f"{base}/result", BOROUGH_PICKUPS_SCHEMA, epoch)
 

@@ -59,13 +59,20 @@ class TripSchemaError(ValueError):
     """The trip table lacks a required column or has an unusable type."""
 
 
-def require_trip_schema(df: DataFrame) -> DataFrame:
-    """Stop the run when a required column is absent or of the wrong type."""
+def require_schema(schema: T.StructType) -> T.StructType:
+    """Raise ``TripSchemaError`` when a required column is absent or of the
+    wrong type; return the schema otherwise."""
     problems = [
         f"{name} ({dtype or 'absent'})"
-        for name, present, dtype, accepted in schema_report_rows(df.schema)
+        for name, present, dtype, accepted in schema_report_rows(schema)
         if not accepted
     ]
     if problems:
         raise TripSchemaError("trip table cannot be cleaned: " + ", ".join(problems))
+    return schema
+
+
+def require_trip_schema(df: DataFrame) -> DataFrame:
+    """Stop the run when a required column is absent or of the wrong type."""
+    require_schema(df.schema)
     return df

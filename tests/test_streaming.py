@@ -76,3 +76,19 @@ def test_audit_and_borough_streams_resume(spark, odd, scratch_dir):
     boroughs = streams.borough_pickups_stream(spark, source, output_dir=borough_out)
     assert sum(r.Pickup_Count for r in boroughs.collect()) == read_trips(spark, odd).count()
     assert_same_rows(spark_rows(boroughs), spark_rows(zone_hours.borough_pickups(spark, odd)))
+
+
+def test_stream_starts_on_an_empty_folder_with_a_schema(spark, odd, scratch_dir):
+    stage = os.path.join(scratch_dir, "staged")
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(stage)
+    os.makedirs(source)
+    parts = _stage_files(odd, stage, parts=2)
+    schema = read_trips(spark, odd).schema
+    out = os.path.join(scratch_dir, "audit")
+    empty = streams.trip_amount_audit_stream(spark, source, output_dir=out, schema=schema)
+    assert empty.count() == 0
+    for p in parts:
+        os.link(p, os.path.join(source, os.path.basename(p)))
+    audit = streams.trip_amount_audit_stream(spark, source, output_dir=out, schema=schema).first()
+    assert audit["trips_total"] == read_trips(spark, odd).count()
