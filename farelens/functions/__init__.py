@@ -19,11 +19,11 @@ from farelens.functions.predicates import (
     is_missing,
     is_present,
     month_bounds,
+    month_partition,
     open_range,
     outlier_class,
 )
 from farelens.functions.text import (
-    precipitation_value,
     scrub,
     try_number,
     weather_type,
@@ -45,10 +45,10 @@ __all__ = [
     "keyed_split_label",
     "md5_percent",
     "month_bounds",
+    "month_partition",
     "open_range",
     "outlier_class",
     "position_bucket",
-    "precipitation_value",
     "scrub",
     "try_number",
     "weather_type",

@@ -17,6 +17,7 @@ from farelens.sources.readers import (
 )
 from farelens.sources.schema_check import (
     TripSchemaError,
+    require_schema,
     require_trip_schema,
     trip_schema_report,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "read_trips",
     "read_weather",
     "read_zones",
+    "require_schema",
     "require_trip_schema",
     "save_table",
     "scan_csv",
