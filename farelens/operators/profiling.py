@@ -231,13 +231,42 @@ def missing_profile(
     return position_profile(df, value, position, where, buckets)
 
 
+# Buckets of the first level of a two-level sketch merge.
+SKETCH_MERGE_BUCKETS = 1024
+# KLL sketch size: a normalised rank error near 0.2% at 99% confidence.
+KLL_K = 1000
+
+
+def merge_bucket(buckets: int = SKETCH_MERGE_BUCKETS) -> Column:
+    """First-level group of a two-level merge: rows of one input partition
+    share a bucket, so each task still emits one partial sketch, and no final
+    task has to merge one sketch from every task of a huge input."""
+    return F.pmod(F.spark_partition_id(), F.lit(buckets))
+
+
+def kll_sketch(value: Column, k: int = KLL_K) -> Column:
+    return F.call_function("kll_sketch_agg_double", value.cast("double"), F.lit(k))
+
+
+def kll_merge(sketch: Column, k: int = KLL_K) -> Column:
+    return F.call_function("kll_merge_agg_double", sketch, F.lit(k))
+
+
+def kll_quantile(sketch: Column, p: float) -> Column:
+    """A value of the sketched column at normalised rank ``p``."""
+    return F.call_function("kll_sketch_get_quantile_double", sketch, F.lit(float(p)))
+
+
 def approx_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], k: int = KLL_K
 ) -> DataFrame:
     """Approximate percentiles of each column's non-missing values:
-    (column_name, percentile, value). With the default accuracy a returned
-    value's rank is within N/10000 of p*N. Partial sketches are merged
-    across partitions, so no column's values gather in one task."""
+    (column_name, percentile, value), each value one of the column's values.
+
+    KLL quantile sketches (rank error near 0.2% at the default size) are
+    built per task, merged per bucket of input partitions, then per column,
+    so neither a column nor its sketches gather in one task.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = [
         F.struct(
@@ -247,11 +276,26 @@ def approx_quantiles(
         for c in cols
     ]
     long = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
-    p = F.array(*[F.lit(float(x)) for x in probs])
-    per_col = long.groupBy("column_name").agg(F.percentile_approx("value", p, accuracy).alias("values"))
-    return per_col.select(
-        "column_name",
-        F.inline(F.arrays_zip(p.alias("percentile"), F.col("values").alias("value"))),
+    partial = long.groupBy("column_name", merge_bucket().alias("_bucket")).agg(kll_sketch(F.col("value"), k).alias("_s"))
+    merged = partial.groupBy("column_name").agg(kll_merge(F.col("_s"), k).alias("_s"))
+    rows = F.array(
+        *[F.struct(F.lit(float(p)).alias("percentile"), kll_quantile(F.col("_s"), p).alias("value")) for p in probs]
+    )
+    return merged.select("column_name", F.inline(rows))
+
+
+def grouped_quantiles(
+    df: DataFrame, key: Column, value: str, probs: Sequence[float], k: int = KLL_K
+) -> DataFrame:
+    """Per group of ``key``: exact row count (``trip_count``) and approximate
+    percentiles of ``value`` as ``q0``, ``q1``, ... A group holding a large
+    share of the rows is sketched in every task and merged in two levels."""
+    partial = df.groupBy(key.alias("_key"), merge_bucket().alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_n"), kll_sketch(F.col(value), k).alias("_s")
+    )
+    merged = partial.groupBy("_key").agg(F.sum("_n").alias("trip_count"), kll_merge(F.col("_s"), k).alias("_s"))
+    return merged.select(
+        "_key", "trip_count", *[kll_quantile(F.col("_s"), p).alias(f"q{i}") for i, p in enumerate(probs)]
     )
 
 
@@ -274,16 +318,16 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str], lg_config_k: int
     """HyperLogLog estimates of each column's distinct non-NULL values:
     (column_name, approx_distinct).
 
-    Uses mergeable HLL sketches with 2^lg_config_k slots (about 0.8% relative
-    standard error at the default, and exact for small counts). Each task
-    keeps one fixed-size sketch per column; sketches merge after the shuffle.
+    Mergeable HLL sketches with 2^lg_config_k slots (about 0.8% relative
+    standard error at the default, and exact for small counts): one per task
+    and column, unioned per bucket of input partitions and then overall.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    wide = df.agg(
-        *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, types[c]), lg_config_k)).alias(f"d{i}")
-            for i, c in enumerate(cols)
-        ]
+    partial = df.groupBy(merge_bucket().alias("_bucket")).agg(
+        *[F.hll_sketch_agg(sketch_input(c, types[c]), lg_config_k).alias(f"s{i}") for i, c in enumerate(cols)]
+    )
+    wide = partial.agg(
+        *[F.hll_sketch_estimate(F.hll_union_agg(F.col(f"s{i}"))).alias(f"d{i}") for i, c in enumerate(cols)]
     )
     rows = [[F.lit(c), F.col(f"d{i}")] for i, c in enumerate(cols)]
     return wide.select(_stack(rows, ["column_name", "approx_distinct"]))

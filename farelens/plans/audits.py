@@ -361,10 +361,11 @@ def approx_trip_distinct_counts(spark: SparkSession, data_dir: str, lg_config_k:
 AMOUNT_PERCENTILES = (0.001, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 0.999)
 
 
-def trip_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles of amount and distance over all raw trips."""
+def trip_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of amount and distance over all raw trips,
+    from mergeable quantile sketches."""
     trips = checked_trips(spark, data_dir)
-    return profiling.approx_quantiles(trips, [AMOUNT, "trip_distance"], AMOUNT_PERCENTILES, accuracy)
+    return profiling.approx_quantiles(trips, [AMOUNT, "trip_distance"], AMOUNT_PERCENTILES)
 
 
 def trip_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:

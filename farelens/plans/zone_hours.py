@@ -201,23 +201,21 @@ WHERE rank <= 10
 
 
 def zone_fare_quantiles(
-    spark: SparkSession, data_dir: str, accuracy: int = 10_000, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
     """Per pickup zone: exact valid-trip count and approximate median and
-    90th percentile of the amount. Each task builds a bounded quantile sketch
-    per zone; sketches merge after the shuffle, so a busy zone is not
-    gathered in one task."""
+    90th percentile of the amount, each an amount of that zone's trips.
+
+    Quantile sketches of bounded size are built per task and zone and merged
+    in two levels, so a zone holding a third of all trips is never gathered
+    in one task, nor are all of its sketches."""
     valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
-    probs = F.array(F.lit(0.5), F.lit(0.9))
-    per_zone = valid.groupBy(F.col(PICKUP_ZONE).cast("string").alias(PICKUP_ZONE)).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.percentile_approx(AMOUNT, probs, accuracy).alias("_q"),
-    )
+    per_zone = profiling.grouped_quantiles(valid, F.col(PICKUP_ZONE), AMOUNT, (0.5, 0.9))
     return per_zone.select(
-        PICKUP_ZONE,
+        F.col("_key").cast("string").alias(PICKUP_ZONE),
         "trip_count",
-        F.col("_q")[0].alias("median_total_amount"),
-        F.col("_q")[1].alias("p90_total_amount"),
+        F.col("q0").alias("median_total_amount"),
+        F.col("q1").alias("p90_total_amount"),
     )
 
 

@@ -63,3 +63,14 @@ def test_dimension_joins_broadcast_the_checked_side(spark, sf001):
 def test_cleaning_step_counts_scan_once(spark, sf001):
     text = _formatted(audits.cleaning_step_counts(spark, sf001))
     assert _nodes(text, "Scan parquet") == 1
+
+
+def test_sketches_merge_in_two_levels(spark, sf001):
+    for df in (
+        zone_hours.zone_fare_quantiles(spark, sf001),
+        audits.trip_amount_quantiles(spark, sf001),
+        audits.approx_trip_distinct_counts(spark, sf001),
+    ):
+        text = _formatted(df)
+        assert "spark_partition_id" in text
+        assert _nodes(text, "Exchange") >= 2
