@@ -72,5 +72,5 @@ def test_sketches_merge_in_two_levels(spark, sf001):
         audits.approx_trip_distinct_counts(spark, sf001),
     ):
         text = _formatted(df)
-        assert "spark_partition_id" in text
+        assert "spark_partition_id" in text.lower()
         assert _nodes(text, "Exchange") >= 2
