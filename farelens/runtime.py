@@ -19,8 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 _PACKAGE_FOLDER = "farelens"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect)
+    session, whose server applies its own checkpoint setting."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,11 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
-    if not _is_local(spark):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "checkpoints and written tables survive the loss of an executor"
@@ -49,8 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable directory."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark) + "/" + _PACKAGE_FOLDER + "/checkpoints")
 
 
