@@ -399,3 +399,34 @@ SELECT count(*) AS trips_total,
        count_if(CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')) AS distance_nan
 FROM trips
 """
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter vendor: raw trips with a positive duration and distance, how
+    many imply more than 60 and more than 100 miles per hour, and the highest
+    implied speed, to choose a speed rule for cleaning. One scan, one row per
+    vendor after partial aggregation."""
+    trips = checked_trips(spark, data_dir)
+    dist = F.col("trip_distance")
+    micros = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col("tpep_dropoff_datetime"))
+    timed = trips.where((micros > 0) & dist.isNotNull() & ~F.isnan(dist) & (dist > 0))
+    speed = dist / (micros / F.lit(3_600_000_000.0))
+    return timed.groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("timed_trips"),
+        F.count_if(speed > 60).alias("over_60_mph"),
+        F.count_if(speed > 100).alias("over_100_mph"),
+        F.max(speed).alias("max_speed_mph"),
+    )
+
+
+TRIP_SPEED_OUTLIERS_SQL = """
+SELECT VendorID,
+       count(*) AS timed_trips,
+       count_if(trip_distance / (us / 3600000000.0) > 60) AS over_60_mph,
+       count_if(trip_distance / (us / 3600000000.0) > 100) AS over_100_mph,
+       max(trip_distance / (us / 3600000000.0)) AS max_speed_mph
+FROM (SELECT *, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) AS us FROM trips) t
+WHERE us > 0 AND trip_distance IS NOT NULL AND NOT CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')
+  AND trip_distance > 0
+GROUP BY VendorID
+"""

@@ -22,6 +22,7 @@ CASES = [
     (zone_hours.zone_pair_flows, zone_hours.ZONE_PAIR_FLOWS_SQL),
     (zone_hours.borough_day_fare_trend, zone_hours.BOROUGH_DAY_FARE_TREND_SQL),
     (audits.trip_duration_audit, audits.TRIP_DURATION_AUDIT_SQL),
+    (audits.trip_speed_outliers, audits.TRIP_SPEED_OUTLIERS_SQL),
     (dimensions.zone_dimension, dimensions.ZONE_DIMENSION_SQL),
     (dimensions.clean_weather, dimensions.CLEAN_WEATHER_SQL),
     (dimensions.weather_parse_failures, dimensions.WEATHER_PARSE_FAILURES_SQL),
