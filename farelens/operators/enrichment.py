@@ -21,6 +21,9 @@ from farelens.functions.dates import weekday_index, weekend_flag
 from farelens.functions.predicates import is_missing
 from farelens.functions.text import scrub, try_number, weather_type
 
+# Text columns of the weather sheet that carry stray characters.
+WEATHER_TEXT_COLUMNS = ("station", "Precipitation")
+
 # Largest dimension (in rows) that is shipped whole to every task.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -136,13 +139,14 @@ def classify_weather(
 def clean_weather(weather: DataFrame, threshold: float = RAIN_THRESHOLD) -> DataFrame:
     """Scrub the sheet's text, read precipitation as a float and classify the day.
 
-    In order: every string column (station, Precipitation) loses each U+00CA,
-    U+00C2, U+202F and U+00A0 and its surrounding ASCII spaces; Precipitation
-    parses as a float ('NaN' to NaN, anything else that is not a number to
-    NULL); NULL and NaN become 0; and ``Weather_Type`` is sunny (0), cloudy
-    (below 0.1, negatives too) or rainy. All other columns are kept as they are.
+    In order: the sheet's text columns, station and Precipitation, lose each
+    U+00CA, U+00C2, U+202F and U+00A0 and their surrounding ASCII spaces;
+    Precipitation parses as a float ('NaN' to NaN, anything else that is not a
+    number to NULL); NULL and NaN become 0; and ``Weather_Type`` is sunny (0),
+    cloudy (below 0.1, negatives too) or rainy. All other columns are kept as
+    they are.
     """
-    scrubbed = scrub_strings(weather)
+    scrubbed = scrub_strings(weather, [c for c in WEATHER_TEXT_COLUMNS if c in weather.columns])
     parsed = coerce_numeric(scrubbed, "Precipitation", "float")
     filled = fill_missing(parsed, {"Precipitation": 0.0})
     return classify_weather(filled, "Precipitation", threshold)
