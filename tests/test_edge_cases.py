@@ -418,3 +418,14 @@ def test_filters_and_projection(spark):
 def test_add_date_is_wall_clock_date(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 9, 30, 23, 59, 59),)], "t timestamp_ntz")
     assert cleaning.add_date(df, "t").first().transaction_date == dt.date(2024, 9, 30)
+
+
+def test_one_pass_encoder_drops_single_valued_columns(spark):
+    rows = [("2", "9", 1.5), ("10", "9", 2.5), ("7", "9", 3.5), ("7", "9", 4.5)]
+    df = spark.createDataFrame(rows, "zone string, month string, d double")
+    fitted, kept = features.fit_varying_features(df, ["zone", "month"], ["d"])
+    assert kept == ["zone"] == features.varying_columns(df, ["zone", "month"])
+    two_pass = features.fit_features(df, kept, ["d"])
+    one = {r.d: r.features.toArray().tolist() for r in features.encode(fitted, df, kept).collect()}
+    two = {r.d: r.features.toArray().tolist() for r in features.encode(two_pass, df, kept).collect()}
+    assert one == two == {1.5: [0.0, 0.0, 1.5], 2.5: [0.0, 1.0, 2.5], 3.5: [1.0, 0.0, 3.5], 4.5: [1.0, 0.0, 4.5]}
