@@ -129,7 +129,7 @@ def remove_repeats(
     blocks = anchors.select("row", F.explode("a.blocks").alias("anchor"))
     index = blocks.groupBy("anchor").agg(F.min("row").alias("least"), F.max("row").alias("most"))
     probes = anchors.select("row", F.explode("a.probes").alias("anchor"))
-    hits = probes.join(index, "anchor").where("row != least OR row != most")
+    hits = tables.join_hot_keys(probes, index, "anchor").where("row != least OR row != most")
     hits = hits.groupBy("row").agg(F.collect_set("anchor").alias("hits"))
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -138,7 +138,7 @@ def remove_repeats(
         f"high long, low long, doc_id {id_type}, row long, start int",
     )
     firsts = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = windows.join(firsts.where("first < last"), ["high", "low"]).where("doc_id > first")
+    repeated = tables.join_hot_keys(windows, firsts.where("first < last"), "high", "low").where("doc_id > first")
     removed = repeated.groupBy("row").agg(F.collect_set("start").alias("starts"))
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept_text:string>")
