@@ -1,8 +1,8 @@
 """Remove passages that an earlier document already has, word for word.
 
 Every document is cut into blocks of fixed length that do not overlap, and
-these form the index. Rolling windows of the same length are looked up in it
-from every third word on: block length and step have no common factor, so of
+these form the index. Rolling windows of the same length are looked up in it,
+one from every fourth word: block length and step have no common factor, so of
 the blocks within a common passage one always meets a probe. Around each hit
 the passage is extended: all windows of the full length that contain the hit
 are compared, and those that also begin in a document with a smaller id are
@@ -11,19 +11,21 @@ removed. Together they make up the maximal repeats.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from math import gcd
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm import tables
+from farelens.runtime import cut_lineage
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_STEP = 3
+_STEP = 4
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def block_length(passage: int, step: int = _STEP) -> int:
@@ -36,72 +38,120 @@ def block_length(passage: int, step: int = _STEP) -> int:
     return length
 
 
-def rolling_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A 64-bit hash of every ``length`` consecutive words, as signed integers."""
-    n = len(words) - length + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    total = np.zeros(n, np.uint64)
-    for i in range(length):
-        total = total * _MIX + each[i : i + n]
-    total ^= total >> np.uint64(32)
-    return (total * _MIX).view(np.int64)
+def sequence_hashes(words: list[bytes], length: int, step: int) -> np.ndarray:
+    """A 64-bit hash of ``length`` consecutive words from every ``step``-th word on."""
+    digest, join = xxhash.xxh3_64_intdigest, b" ".join
+    starts = range(0, len(words) - length + 1, step)
+    return np.fromiter((digest(join(words[i : i + length])) for i in starts), np.uint64, len(starts)).view(np.int64)
 
 
-def _anchors(length: int, step: int) -> Column:
-    """Hashes of a text's blocks and probes: ``array<struct<anchor, is_block>>``, each once."""
+def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by the last key first, and where in it a new combination of all but the first key begins."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys[1:]], axis=0)
+    return order, new
 
-    @F.arrow_udf("struct<blocks:array<long>,probes:array<long>>")
-    def found(texts: pa.Array) -> pa.Array:
-        hashes = [rolling_hashes(x.as_py().encode().split(), length) for x in texts]
-        sides = ([np.unique(h[::every]) for h in hashes] for every in (length, step))
-        return pa.StructArray.from_arrays([_lists(side) for side in sides], ["blocks", "probes"])
 
-    return found(F.col("text"))
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, arrays)])
-    values = np.concatenate(arrays) if arrays else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+def _anchors(length: int, step: int):
+    """For batches of ``doc_id, text`` the hashes of all blocks and probes, with their places.
 
+    ``low`` has four times the start, plus 2 for a block and 1 for a sure hit.
+    What occurs more than once in a batch is a sure hit and only stands for
+    itself, under a hash of its own; one more row carries the shared hash to the
+    other batches. So no hash has more rows than there are batches.
+    """
 
-def _windows_around_hits(passage: int, length: int, step: int):
-    """Digest and start of every window of ``passage`` words that contains a hit."""
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, ids, places = [], [], []
+            for doc_id, text in zip(*map(batch.column, ("doc_id", "text"))):
+                words = text.as_py().encode().split() if doc_id.is_valid else []
+                for every, block in ((length, 2), (step, 0)):
+                    found = sequence_hashes(words, length, every)
+                    starts = np.arange(len(found)) * every
+                    new = np.full(len(found), True) if block else starts % length != 0  # else it is a block, too
+                    hashes.append(found[new])
+                    places.append(4 * starts[new] + block)
+                    ids.append(np.full(new.sum(), doc_id.as_py() or 0, np.int64))
+            if not hashes:
+                continue
+            anchor, place, doc_id = map(np.concatenate, (hashes, places, ids))
+            order, new = _groups(doc_id, anchor)
+            first = np.flatnonzero(new)
+            if not len(first):
+                continue
+            shared = np.repeat(np.diff(first, append=len(order)) > 1, np.diff(first, append=len(order)))
+            asks = order[first]
+            any_block = np.maximum.reduceat(place[order] & 2, first)
+            sure = order[shared]
+            own = (anchor.view(np.uint64)[sure] + doc_id.view(np.uint64)[sure] + place.view(np.uint64)[sure]) * _SPREAD
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([anchor[asks], own.view(np.int64)])),
+                    pa.array(np.concatenate([place[asks] & ~2 | any_block, place[sure] | 1])),
+                    pa.array(np.concatenate([doc_id[asks], doc_id[sure]])),
+                ],
+                ["high", "low", "doc_id"],
+            )
+
+    return anchors
+
+
+def _starts_near(hits: np.ndarray, words: int, passage: int, length: int) -> np.ndarray:
+    """Where windows of ``passage`` words begin that contain a hit of ``length`` words."""
+    change = np.zeros(words + 2, np.int64)
+    np.add.at(change, np.maximum(hits + length - passage, 0), 1)
+    np.add.at(change, hits + 1, -1)
+    return np.flatnonzero(change.cumsum()[: max(words - passage + 1, 0)])
+
+
+def _windows_around_hits(passage: int, length: int):
+    """For batches of ``doc_id, packed, hits`` the windows of ``passage`` words that contain a hit.
+
+    A window is 96 bits of its digest: ``high``, and the upper half of ``low``.
+    The lower half of ``low`` has twice its start. Of windows that several
+    documents of a batch share, only the smallest id's is compared with other
+    batches. The others surely are repeats: 1 is added to them, and a digest of
+    their own spreads them over all tasks.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (text, hits) in enumerate(zip(batch.column("text"), batch.column("hits"))):
+            digests, ids, starts = [], [], []
+            for doc_id, packed, hits in zip(*map(batch.column, ("doc_id", "packed", "hits"))):
                 if not hits.is_valid:
                     continue
-                words = text.as_py().encode().split()
-                at = np.flatnonzero(np.isin(rolling_hashes(words, length)[::step], hits.values.to_numpy())) * step
-                change = np.zeros(len(words) + 2, np.int64)
-                np.add.at(change, np.maximum(at + length - passage, 0), 1)
-                np.add.at(change, at + 1, -1)
-                starts = np.flatnonzero(change.cumsum()[: max(len(words) - passage + 1, 0)])
-                for some in np.array_split(starts, len(starts) // 100_000 + 1):
-                    digests = b"".join(xxhash.xxh3_128_digest(b" ".join(words[i : i + passage])) for i in some)
-                    pair = np.frombuffer(digests, "<i8").reshape(-1, 2)
-                    same = pa.array(np.full(len(some), row))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(pair[:, 0].copy()),
-                            pa.array(pair[:, 1].copy()),
-                            batch.column("doc_id").take(same),
-                            batch.column("row").take(same),
-                            pa.array(some, pa.int32()),
-                        ],
-                        ["high", "low", "doc_id", "row", "start"],
-                    )
+                words = zlib.decompress(packed.as_py()).split()
+                at = _starts_near(hits.values.to_numpy(), len(words), passage, length)
+                digests += [xxhash.xxh3_128_digest(b" ".join(words[i : i + passage])) for i in at]
+                ids.append(np.full(len(at), doc_id.as_py(), np.int64))
+                starts.append(at)
+            if not digests:
+                continue
+            high, low = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
+            doc_id, start = np.concatenate(ids), np.concatenate(starts).astype(np.uint64)
+            low = low >> np.uint64(32)
+            order, new = _groups(doc_id, low, high)
+            smallest = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+            sure = np.zeros(len(order), np.uint64)
+            sure[order] = doc_id[order] > doc_id[order][smallest]
+            own = (high + doc_id.view(np.uint64) + start) * _SPREAD
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.where(sure, own, high).view(np.int64)),
+                    pa.array(((low << np.uint64(32)) | (start << np.uint64(1)) | sure).view(np.int64)),
+                    pa.array(doc_id),
+                ],
+                ["high", "low", "doc_id"],
+            )
 
     return windows
 
 
-def without_passages(text: str, starts: np.ndarray, passage: int) -> tuple[int, int, bytes]:
+def without_passages(text: bytes, starts: np.ndarray, passage: int) -> tuple[int, int, bytes]:
     """Number of words, number removed, and the kept words joined by single spaces."""
-    words = text.encode().split()
+    words = text.split()
     if not len(starts):
         return len(words), 0, b" ".join(words)
     change = np.zeros(len(words) + 1, np.int64)
@@ -111,6 +161,32 @@ def without_passages(text: str, starts: np.ndarray, passage: int) -> tuple[int,
     return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept])
 
 
+def _compressed(text: str) -> Column:
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(x.as_py().encode(), 1) for x in texts], pa.binary())
+
+    return compressed(text)
+
+
+def _later_copies(rows: DataFrame, passage: int) -> DataFrame:
+    """``doc_id`` and ``n_words`` of documents that repeat all words of one with a smaller id."""
+
+    @F.arrow_udf("struct<n_words:long,high:long,low:long>")
+    def summary(texts: pa.Array) -> pa.Array:
+        words = [x.as_py().encode().split() for x in texts]
+        digests = b"".join(xxhash.xxh3_128_digest(b" ".join(w)) for w in words)
+        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T.copy()
+        lengths = pa.array([len(w) for w in words], pa.int64())
+        return pa.StructArray.from_arrays([lengths, pa.array(high), pa.array(low)], ["n_words", "high", "low"])
+
+    all_words = cut_lineage(rows.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"))
+    long = all_words.where(F.col("n_words") >= passage)
+    firsts = long.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = tables.join_hot_keys(long, firsts.where("first < last"), "high", "low").where("doc_id > first")
+    return copies.groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
+
+
 def remove_repeats(
     docs: DataFrame, passage: int = 50, step: int = _STEP, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -118,43 +194,53 @@ def remove_repeats(
 
     Passages are judged on the input, not on what is left of it. Returns
     ``doc_id, n_words, n_removed, kept_text`` for every row, the kept words
-    joined by single spaces; other columns are left behind. A null text has no
-    words. A document without an id loses nothing and takes nothing from others,
-    and rows repeated with one id take nothing from each other.
+    joined by single spaces; other columns are left behind. Ids are integers. A
+    null text has no words, and a document without an id loses nothing and takes
+    nothing from others. Rows repeated with one id are versions of one document:
+    they take nothing from each other and lose words at the same places.
     """
     length = block_length(passage, step)
-    rows = tables.id_and_text(docs, id_col, text_col).withColumn("row", F.xxhash64("doc_id", "text"))
-
-    anchors = rows.select("row", _anchors(length, step).alias("a"))
-    blocks = anchors.select("row", F.explode("a.blocks").alias("anchor"))
-    index = blocks.groupBy("anchor").agg(F.min("row").alias("least"), F.max("row").alias("most"))
-    probes = anchors.select("row", F.explode("a.probes").alias("anchor"))
-    hits = tables.join_hot_keys(probes, index, "anchor").where("row != least OR row != most")
-    hits = hits.groupBy("row").agg(F.collect_set("anchor").alias("hits"))
-
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    windows = rows.join(hits, "row", "left").mapInArrow(
-        _windows_around_hits(passage, length, step),
-        f"high long, low long, doc_id {id_type}, row long, start int",
-    )
-    firsts = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = tables.join_hot_keys(windows, firsts.where("first < last"), "high", "low").where("doc_id > first")
-    removed = repeated.groupBy("row").agg(F.collect_set("start").alias("starts"))
+    rows = tables.id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+
+    packed = rows.select("doc_id", _compressed("text").alias("packed"))  # crosses the network once
+
+    keyed = "high long, low long, doc_id long"
+    same = Window.partitionBy("high")
+    anchors = rows.mapInArrow(_anchors(length, step), keyed)
+    anchors = anchors.withColumns({"n": F.count("*").over(same), "block": F.max(F.col("low").bitwiseAND(2)).over(same)})
+    hits = anchors.where("low % 2 = 1 OR (n > 1 AND block > 0)")
+    hits = hits.groupBy("doc_id").agg(F.collect_set(F.shiftright("low", 2)).alias("hits"))
+
+    # Whole copies lose all words, so a text that a third of the documents share is compared once.
+    copies = cut_lineage(_later_copies(rows, passage))
+    hits = hits.join(copies, "doc_id", "left_anti")
+    windows = packed.join(hits, "doc_id", "left").mapInArrow(_windows_around_hits(passage, length), keyed)
+    same = Window.partitionBy("high", F.shiftright("low", 32))
+    repeated = windows.withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR low % 2 != 0")
+    start = F.shiftright(F.col("low").bitwiseAND(0xFFFFFFFF), 1)
+    removed = repeated.groupBy("doc_id").agg(F.collect_set(start).alias("starts"))
+    removed = removed.join(copies, "doc_id", "full")
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept_text:string>")
     def rest(texts: pa.Array, starts: pa.Array) -> pa.Array:
         none = np.zeros(0, np.int64)
         parts = [
-            without_passages(text.as_py(), s.values.to_numpy() if s.is_valid else none, passage)
+            without_passages(zlib.decompress(text.as_py()), s.values.to_numpy() if s.is_valid else none, passage)
             for text, s in zip(texts, starts)
         ]
         n_words, n_removed, kept = zip(*parts) if parts else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-            ["n_words", "n_removed", "kept_text"],
-        )
-
-    return rows.join(removed, "row", "left").select("doc_id", rest("text", "starts").alias("rest")).select("doc_id", "rest.*")
+        kept = pa.array(kept, pa.binary()).cast(pa.string())
+        columns = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), kept]
+        return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_text"])
+
+    left = packed.join(removed, "doc_id", "left").select("doc_id", "n_words", rest("packed", "starts").alias("rest"))
+    is_copy = F.col("n_words").isNotNull()
+    return left.select(
+        "doc_id",
+        "rest.n_words",
+        F.when(is_copy, F.col("n_words")).otherwise(F.col("rest.n_removed")).alias("n_removed"),
+        F.when(is_copy, "").otherwise(F.col("rest.kept_text")).alias("kept_text"),
+    )
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

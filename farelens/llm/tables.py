@@ -36,12 +36,12 @@ def with_text(docs: DataFrame, text_col: str, text: Column) -> DataFrame:
 def join_hot_keys(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per key, even if most rows share a key.
 
-    The hash that joins the keys adds nothing to the condition. It has ``groups``
-    dealt out anew instead of joined where it was aggregated, and only then can
-    adaptive execution split a key over several tasks.
+    The side computed from the keys adds nothing to the condition. It has
+    ``groups`` dealt out anew instead of joined where it was aggregated, and only
+    then can adaptive execution split a key over several tasks.
     """
-    hashed = F.xxhash64(*keys).alias("key_hash")
-    return rows.select("*", hashed).join(groups.select("*", hashed), [*keys, "key_hash"]).drop("key_hash")
+    side = F.pmod(F.xxhash64(*keys), F.lit(2)).alias("key_side")
+    return rows.select("*", side).join(groups.select("*", side), [*keys, "key_side"]).drop("key_side")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
