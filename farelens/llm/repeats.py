@@ -83,13 +83,14 @@ def _anchors(length: int, step: int):
                 continue
             shared = np.repeat(np.diff(first, append=len(order)) > 1, np.diff(first, append=len(order)))
             asks = order[first]
-            any_block = np.maximum.reduceat(place[order] & 2, first)
+            place[asks] |= np.maximum.reduceat(place[order] & 2, first)
+            asks.sort()  # neighbours of one document compress better
             sure = order[shared]
             own = (anchor.view(np.uint64)[sure] + doc_id.view(np.uint64)[sure] + place.view(np.uint64)[sure]) * _SPREAD
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([anchor[asks], own.view(np.int64)])),
-                    pa.array(np.concatenate([place[asks] & ~2 | any_block, place[sure] | 1])),
+                    pa.array(np.concatenate([place[asks], place[sure] | 1])),
                     pa.array(np.concatenate([doc_id[asks], doc_id[sure]])),
                 ],
                 ["high", "low", "doc_id"],
