@@ -12,19 +12,22 @@ into the tightest gap that takes it.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from farelens.llm import tables
+from farelens.llm.bpe import byte_letters
 from farelens.runtime import cut_lineage
 
 # Unicode white space, as the vocabulary's split pattern understands it.
@@ -35,20 +38,28 @@ _LONGEST_KEPT = 64
 _SEPARATOR = bytes(4)  # id 0 ends every document
 
 
+# How the vocabulary splits text into words, none of which crosses a merge.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 class SegmentEncoder(dict):
     """Text segment -> its ids as packed 32-bit integers, remembered up to ``most_kept`` segments."""
 
     def __init__(self, vocabulary: bytes, most_kept: int = 600_000):
         super().__init__()
-        self.library = Tokenizer.from_str(vocabulary.decode())
-        self.library.no_truncation()
-        self.library.no_padding()
-        special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
-        self.special = re.compile("(" + "|".join(special) + ")") if special else None
+        described = json.loads(vocabulary)
+        model, byte = described["model"], {letter: b for b, letter in byte_letters().items()}
+        made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if made != sorted(made):
+            raise ValueError("the ids do not follow the order of the merges, so they are no ranks")
+        ranks = {bytes(byte[letter] for letter in token): i for token, i in model["vocab"].items()}
+        self.encoding = tiktoken.Encoding("packing", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.added = {t["content"]: np.array(t["id"], "<u4").tobytes() for t in described["added_tokens"]}
+        self.special = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self.most_kept = most_kept
 
     def __missing__(self, segment: str) -> bytes:
-        ids = np.array(self.library.encode(segment, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", self.encoding.encode_ordinary(segment)).tobytes()
         if len(segment) <= _LONGEST_KEPT:
             if len(self) >= self.most_kept:
                 self.clear()
@@ -58,7 +69,7 @@ class SegmentEncoder(dict):
     def ids(self, text: str) -> bytes:
         parts = self.special.split(text) if self.special else [text]
         return b"".join(
-            self[part] if i % 2 else b"".join(map(self.__getitem__, _SEGMENT.findall(part)))
+            self.added[part] if i % 2 else b"".join(map(self.__getitem__, _SEGMENT.findall(part)))
             for i, part in enumerate(parts)
         )
 
