@@ -56,11 +56,9 @@ def group_exact_copies(
     size = F.when(F.count("*") == 1, F.max("size")).otherwise(F.raise_error(F.lit("two contents share a digest")))
     groups = winners.groupBy("text_sha256").agg(F.max("rank").alias("rank"), size.alias("group_size"))
     keep_id = (F.lit(_HALF) - F.col("rank") % F.lit(_STEP)).cast("long")
-    return (
-        rows.select("doc_id", "text_sha256")
-        .join(groups.select("text_sha256", "group_size", keep_id.alias("keep_id")), "text_sha256")
-        .select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256")
-    )
+    groups = groups.select("text_sha256", "group_size", keep_id.alias("keep_id"))
+    named = tables.join_hot_keys(rows.select("doc_id", "text_sha256"), groups, "text_sha256")
+    return named.select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
