@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.llm.tables import join_hot_keys
 from farelens.runtime import cut_lineage
 
 
@@ -29,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = stars.union(stars.select("to", "node"))
         least = both.groupBy("node").agg(F.min("to").alias("least"))
         least = least.select("node", F.least("node", "least").alias("least"))
-        larger = both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        larger = join_hot_keys(both, least, "node").where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
         larger = larger.distinct()
         least = larger.groupBy("node").agg(F.min("to").alias("least"))
-        moved = larger.join(least, "node").where("to > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        moved = join_hot_keys(larger, least, "node").where("to > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
         stars = moved.union(least.withColumnRenamed("least", "to")).distinct()
