@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -62,112 +63,111 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], length=len) -> int:
 
 
 class StreamingMerger:
-    """Merge the symbols of one word at a time, emitting tokens once they are final."""
+    """Merge the letters of one word at a time into ids, emitting each once it is final."""
 
-    def __init__(self, merges: list[tuple[str, str]], word_end: str = ""):
+    def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], word_end: str = ""):
         made: set[str] = set()
         products = {a + b for a, b in merges}
         for a, b in merges:
             if (a in products and a not in made) or (b in products and b not in made):
                 raise ValueError("a merge uses a token that only a later one makes")
             made.add(a + b)
-        self.word_end = word_end
-        self.rank = {pair: i for i, pair in enumerate(merges)}
+        results = [ids[a + b] for a, b in merges]
+        if results != sorted(results):
+            raise ValueError("the ids do not follow the order of the merges, so they are no ranks")
+        self.ids, self.word_end = ids, word_end
+        self.none = max(ids.values()) + 1
+        # Both ids in one number lead to the id that the pair becomes, which also is its rank.
+        self.pairs = {ids[a] * self.none + ids[b]: ids[a + b] for a, b in merges}
         symbols = (lambda t: len(t.removesuffix(word_end))) if word_end else len
+        self.symbols = {i: symbols(token) for token, i in ids.items()}
         self.lookahead = sufficient_lookahead(merges, symbols)
 
-    def merged(self, symbols: list[str]) -> list[str]:
-        """The tokens of ``symbols``: the first merge in the list is made first, from the left."""
-        rank, last = self.rank.get, len(self.rank)
-        ranks = [rank(pair, last) for pair in zip(symbols, symbols[1:])]
-        while ranks and (best := min(ranks)) < last:
-            i = ranks.index(best)
-            symbols[i : i + 2] = [token := symbols[i] + symbols[i + 1]]
-            del ranks[i]
+    def merged(self, ids: list[int]) -> list[int]:
+        """``ids`` after all merges: the first in the list is made first, from the left."""
+        pair, none = self.pairs.get, self.none
+        become = [pair(a * none + b, none) for a, b in zip(ids, ids[1:])]
+        while become and (best := min(become)) < none:
+            i = become.index(best)
+            ids[i : i + 2] = (best,)
+            del become[i]
             if i:
-                ranks[i - 1] = rank((symbols[i - 1], token), last)
-            if i < len(ranks):
-                ranks[i] = rank((token, symbols[i + 1]), last)
-        return symbols
-
-    def tokens(self, word: str) -> Iterator[str]:
-        """The tokens of a word, read in blocks and emitted as they become final."""
-        block = 2 * self.lookahead + 64
-        if len(word) <= 2 * block:
-            yield from self.merged([*word[:-1], word[-1] + self.word_end])
-            return
-        letters, held, more = iter(word), [], True
-        while more:
-            held += islice(letters, 2 * block - len(held))
-            if more := len(held) == 2 * block:
-                final, read = len(held) - self.lookahead, 0
-                for token in self.merged(held.copy()):
-                    if read + len(token) > final:
-                        break
-                    read += len(token)
-                    yield token
-                held = held[read:]
-        if held:
-            held[-1] += self.word_end
-            yield from self.merged(held)
+                become[i - 1] = pair(ids[i - 1] * none + best, none)
+            if i < len(become):
+                become[i] = pair(best * none + ids[i + 1], none)
+        return ids
+
+    def tokens(self, word: str) -> Iterator[int]:
+        """The ids of a word, read in blocks and emitted as they become final."""
+        block = 4 * self.lookahead + 128
+        last = self.ids[word[-1] + self.word_end]
+        letters = map(self.ids.__getitem__, islice(word, len(word) - 1))
+        held = list(islice(letters, block))
+        while len(held) == block:
+            final, read, count = block - self.lookahead, 0, 0
+            merged = self.merged(held.copy())
+            while read + self.symbols[merged[count]] <= final:
+                read += self.symbols[merged[count]]
+                count += 1
+            yield from merged[:count]
+            held = held[read:]
+            held += islice(letters, block - len(held))
+        yield from self.merged([*held, last])
 
 
 class WordEncoder(dict):
-    """White-space delimited chunk (UTF-8) -> its ids as packed 32-bit integers and its decoded text.
+    """White-space delimited chunk (UTF-8) -> its ids as packed 32-bit integers.
 
     For vocabularies whose words end at white space and do not contain any.
     At most ``most_kept`` chunks are remembered, and no very long ones.
     """
 
-    def __init__(self, vocabulary: bytes, most_kept: int = 400_000):
+    def __init__(self, vocabulary: bytes, most_kept: int = 500_000):
         super().__init__()
         self.library = Tokenizer.from_str(vocabulary.decode())
         described = json.loads(vocabulary)
         model = described["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        self.special = {t["content"]: np.array(t["id"], "<u4").tobytes() for t in described["added_tokens"]}
         self.special_text = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self.merger = StreamingMerger(merges, model.get("end_of_word_suffix") or "")
+        self.merger = StreamingMerger(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self.letters = byte_letters()
-        self.words: dict[str, list[str]] = {}
+        self.words: dict[str, bytes] = {}
         self.most_kept = most_kept
 
-    def _word(self, word: str) -> list[str]:
+    def _word(self, word: str) -> bytes:
         return self._lettered(word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode())))
 
-    def _lettered(self, word: str) -> list[str]:
-        """The tokens of a word whose bytes are written as letters."""
-        if (tokens := self.words.get(word)) is None:
-            tokens = list(self.merger.tokens(word))
+    def _lettered(self, word: str) -> bytes:
+        """The ids of a word whose bytes are written as letters."""
+        if (ids := self.words.get(word)) is None:
+            ids = array("I", self.merger.tokens(word)).tobytes()
             if len(word) <= _LONGEST_KEPT:
                 if len(self.words) >= self.most_kept:
                     self.words.clear()
-                self.words[word] = tokens
-        return tokens
+                self.words[word] = ids
+        return ids
 
-    def tokens(self, chunk: str) -> list[str]:
+    def encoded(self, chunk: str) -> bytes:
         if _LATIN.fullmatch(chunk) and not any(name in chunk for name in self.special):
-            return [token for word in _LATIN_WORDS.findall(chunk.lower()) for token in self._word(word)]
+            return b"".join(map(self._word, _LATIN_WORDS.findall(chunk.lower())))
         parts = self.special_text.split(chunk) if self.special_text else [chunk]
-        found: list[str] = []
+        found: list[bytes] = []
         for i, part in enumerate(parts):
             if i % 2:
-                found.append(part)
+                found.append(self.special[part])
             elif part:
-                for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)):
-                    found += self._lettered(word)
-        return found
-
-    def __missing__(self, chunk: bytes) -> tuple[bytes, bytes]:
-        tokens = self.tokens(chunk.decode())
-        ids = [self.special[t] if t in self.special else self.ids[t] for t in tokens]
-        value = np.array(ids, "<u4").tobytes(), " ".join(tokens).encode()
+                words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                found += [self._lettered(word) for word, _ in words]
+        return b"".join(found)
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        ids = self.encoded(chunk.decode())
         if len(chunk) <= _LONGEST_KEPT:
             if len(self) >= self.most_kept:
                 self.clear()
-            self[chunk] = value
-        return value
+            self[chunk] = ids
+        return ids
 
 
 class TextDecoder:
@@ -231,7 +231,7 @@ def encode(text: Column, vocabulary: bytes) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         chunk = _encoder(vocabulary).__getitem__
         return pa.array(
-            [b"".join(ids for ids, _ in map(chunk, (x.as_py() or "").encode().split())) for x in texts], pa.binary()
+            [b"".join(map(chunk, (x.as_py() or "").encode().split())) for x in texts], pa.binary()
         )
 
     return encoded(text)
