@@ -72,10 +72,10 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row with each column's exact number of distinct values, NULL
-    counting as one more value when present."""
+    counting as one more value when present; 0 for a table without rows."""
     return df.agg(
         *[
-            (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("long"))).alias(c)
+            (F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0))).alias(c)
             for c in cols
         ]
     )

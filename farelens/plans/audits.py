@@ -210,7 +210,10 @@ def cleaning_step_counts(
         valid_only(F.hour(PICKUP)).alias("h"),
     ).agg(F.count(F.lit(1)).alias("n"))
     totals = staged.agg(
-        *[F.sum(F.when(F.col("stage") >= k, F.col("n")).otherwise(0)).alias(f"s{k}") for k in range(1, 6)],
+        *[
+            F.coalesce(F.sum(F.when(F.col("stage") >= k, F.col("n")).otherwise(0)), F.lit(0)).alias(f"s{k}")
+            for k in range(1, 6)
+        ],
         F.count_if(F.col("stage") == 5).alias("s6"),
     )
     rows = [
@@ -430,3 +433,43 @@ WHERE us > 0 AND trip_distance IS NOT NULL AND NOT CAST(trip_distance AS VARCHAR
   AND trip_distance > 0
 GROUP BY VendorID
 """
+
+
+AMOUNT_COMPONENTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "Airport_fee",
+)
+
+
+def amount_component_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment type, trips whose total is over a cent away from the sum of their amounts.
+
+    Amounts are compared in whole cents. A missing component counts as 0, and
+    mismatches of such trips are also counted on their own, since the missing
+    value alone may explain them. A missing total never mismatches.
+    """
+
+    def cents(name: str):
+        return F.round(F.nanvl(name, F.lit(None).cast("double")) * 100).cast("long")
+
+    components = [cents(c) for c in AMOUNT_COMPONENTS]
+    total = sum((F.coalesce(c, F.lit(0)) for c in components), F.lit(0))
+    checked = checked_trips(spark, data_dir).select(
+        PAYMENT,
+        cents(AMOUNT).isNull().alias("no_total"),
+        F.coalesce(F.abs(cents(AMOUNT) - total) > 1, F.lit(False)).alias("differs"),
+        F.greatest(*(c.isNull() for c in components)).alias("incomplete"),
+    )
+    return checked.groupBy(PAYMENT).agg(
+        F.count("*").alias("trip_count"),
+        F.count_if("no_total").alias("missing_total_count"),
+        F.count_if("differs").alias("mismatch_count"),
+        F.count_if("incomplete").alias("missing_component_count"),
+        F.count_if(F.col("differs") & F.col("incomplete")).alias("missing_component_mismatch_count"),
+    )

@@ -10,7 +10,10 @@ its ``isnan`` misses inside filters, so the statements test NaN as text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.sources.readers import read_trips
 from farelens.sources.schema_check import require_trip_schema
@@ -21,6 +24,20 @@ def checked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_trip_schema(read_trips(spark, data_dir))
 
 
+def months_of(stored: DataFrame, loaded: DataFrame, year: str, month: str) -> DataFrame:
+    """The rows of ``stored`` in the months that ``loaded`` has.
+
+    A folder partitioned by month may also hold months of earlier loads. There
+    are few months, so they become a filter that prunes whole partitions.
+    """
+    months = loaded.select(year, month).distinct().collect()
+    return stored.where(
+        reduce(
+            lambda some, m: some | (F.col(year).eqNullSafe(m[0]) & F.col(month).eqNullSafe(m[1])), months, F.lit(False)
+        )
+    )
+
+
 # A valid trip of September 2024: amount strictly between 0 and 350, none of
 # the nine columns NULL or NaN, pickup in the month, passengers above 0.
 VALID_TRIPS_SQL = """

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from farelens.columns import PICKUP, CLEANING_COLUMNS
 from farelens.operators import cleaning, profiling
+from farelens.plans.common import months_of
 from farelens.runtime import run_dir, stable_dir
 from farelens.sources.readers import TRIP_VIEW, read_trips, sql_view
 from farelens.sources.schema_check import trip_schema_report
@@ -88,7 +89,7 @@ def save_trips_partitioned(trips: DataFrame, path: str) -> None:
 
 def trip_partitioned_save(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the raw trips partitioned by pickup year and month and return
-    the stored table."""
+    what was stored, without months that only earlier loads had."""
     trips = read_trips(spark, data_dir)
     path = location or stable_dir(spark, "trip_partitioned_save", data_dir)
     save_trips_partitioned(trips, path)
@@ -96,7 +97,8 @@ def trip_partitioned_save(spark: SparkSession, data_dir: str, location: str | No
         trips.schema.fields
         + [T.StructField("pickup_year", T.IntegerType()), T.StructField("pickup_month", T.IntegerType())]
     )
-    return read_partitioned(spark, path, schema)
+    stored = read_partitioned(spark, path, schema)
+    return months_of(stored, with_pickup_partition(trips), "pickup_year", "pickup_month")
 
 
 TRIP_PARTITIONED_SAVE_SQL = """

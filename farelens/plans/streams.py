@@ -17,7 +17,8 @@ from farelens.sources.readers import read_zones
 from farelens.sources.schema_check import require_schema, require_trip_schema
 from farelens.streaming import trip_streams
 
-TRIP_FILE_GLOB = "trips*.parquet"
+TRIP_FILE_GLOB = "trips*.parquet"  # single files and folders of part files
+FILES_PER_BATCH = 1000  # a stop loses at most the work on these
 
 ZONE_HOUR_TOTALS_SCHEMA = T.StructType(
     [
@@ -53,7 +54,7 @@ BOROUGH_PICKUPS_SCHEMA = T.StructType(
 
 def trip_stream_schema(spark: SparkSession, data_dir: str) -> T.StructType:
     """The checked schema of the trip files already in ``data_dir``."""
-    present = spark.read.option("pathGlobFilter", TRIP_FILE_GLOB).parquet(data_dir)
+    present = spark.read.parquet(f"{data_dir}/{TRIP_FILE_GLOB}")
     return require_trip_schema(present).schema
 
 
@@ -66,7 +67,7 @@ def _trip_stream(
         schema = trip_stream_schema(spark, data_dir)
     else:
         require_schema(schema)
-    return trip_streams.trip_file_stream(spark, data_dir, schema, TRIP_FILE_GLOB, max_files_per_trigger)
+    return trip_streams.trip_file_stream(spark, f"{data_dir}/{TRIP_FILE_GLOB}", schema, max_files_per_trigger)
 
 
 def _run(totals: DataFrame, base: str) -> int | None:
@@ -79,7 +80,7 @@ def _run(totals: DataFrame, base: str) -> int | None:
 
 def zone_hour_stats_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Zone-hour statistics of valid September 2024 trips, kept by a stream
@@ -93,7 +94,7 @@ def zone_hour_stats_stream(
 
 def trip_amount_audit_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Running audit counts (all trips, passengers above 0, amount classes)."""
@@ -104,7 +105,7 @@ def trip_amount_audit_stream(
 
 def borough_pickups_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Running pickups per borough over the arriving trip files."""

@@ -27,6 +27,7 @@ from farelens.plans.common import (
     VALID_TRIPS_SQL,
     ZONE_HOUR_STATS_SQL,
     checked_trips,
+    months_of,
 )
 from farelens.runtime import stable_dir
 from farelens.sources.readers import read_zones
@@ -90,10 +91,14 @@ def write_zone_hour_stats_monthly(trips: DataFrame, path: str) -> None:
 
 def zone_hour_stats_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zone-hour statistics for every pickup month present, kept in a folder
-    partitioned by year and month; returns the folder's content."""
+    partitioned by year and month; returns the months of these trips."""
     path = output_dir or stable_dir(spark, "zone_hour_stats_monthly", data_dir)
-    write_zone_hour_stats_monthly(checked_trips(spark, data_dir), path)
-    stored = read_partitioned(spark, path, _MONTHLY_SCHEMA)
+    trips = checked_trips(spark, data_dir)
+    write_zone_hour_stats_monthly(trips, path)
+    months = cleaning.valid_trips(trips, None, None).select(
+        F.year(PICKUP).alias("transaction_year"), F.month(PICKUP).alias("transaction_month")
+    )
+    stored = months_of(read_partitioned(spark, path, _MONTHLY_SCHEMA), months, "transaction_year", "transaction_month")
     return stored.select(*ZONE_HOUR_COLUMNS, "transaction_year")
 
 

@@ -29,16 +29,15 @@ from farelens.operators import cleaning, enrichment, profiling
 
 def trip_file_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     schema: StructType,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Trip rows from the Parquet files appearing in ``source_dir``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Trip rows from the Parquet files appearing at ``source``, a folder or a pattern of files and folders."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def zone_hour_totals(trips: DataFrame, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
