@@ -31,7 +31,7 @@ from farelens.llm.bpe import byte_letters
 from farelens.runtime import cut_lineage
 
 # Unicode white space, as the vocabulary's split pattern understands it.
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Each match is one or more whole words of that pattern, so it encodes the same alone.
 _SEGMENT = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]")
 _LONGEST_KEPT = 64
