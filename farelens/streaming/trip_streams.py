@@ -7,11 +7,12 @@ whose size is bounded by the result (zone-hours of one month, boroughs, or a
 single audit row), not by the number of trips.
 
 Results are written by ``foreachBatch`` in complete mode: every micro-batch
-writes the whole current result as partition ``epoch=<batch id>`` of the
-result folder, with dynamic partition overwrite. A batch that is replayed
-after a failure rewrites its own partition, and a restarted query resumes from
-the checkpoint's offsets and state, so no file is lost or counted twice. The
-current result is the partition with the highest epoch.
+writes the whole current result, marked with its batch id as ``epoch``, over
+the last but one, in one of two partitions ``slot=0`` and ``slot=1``. The
+previous result stays whole while the next is written, and no more than two are
+stored. A batch that is replayed after a failure rewrites its own partition,
+and a restarted query resumes from the checkpoint's offsets and state, so no
+file is lost or counted twice. The current result has the highest epoch.
 """
 
 from __future__ import annotations
@@ -85,15 +86,15 @@ def borough_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def epoch_writer(result_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing a batch's complete result as its own
-    epoch partition, idempotently."""
+    """``foreachBatch`` function writing a batch's complete result over the
+    last but one, idempotently."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         (
-            batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+            batch.withColumns({"epoch": F.lit(epoch_id).cast("long"), "slot": F.lit(epoch_id % 2)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
+            .partitionBy("slot")
             .parquet(result_dir)
         )
 
@@ -144,8 +145,8 @@ def latest_result(spark: SparkSession, result_dir: str, schema: StructType, epoc
     """
     full = StructType(schema.fields + [StructField("epoch", LongType())])
     if epoch is not None:
-        stored = spark.read.schema(full).option("basePath", result_dir).parquet(f"{result_dir}/epoch={epoch}")
-        return stored.drop("epoch")
+        stored = spark.read.schema(full).parquet(f"{result_dir}/slot={epoch % 2}")
+        return stored.where(F.col("epoch") == F.lit(epoch)).drop("epoch")
     try:
         stored = spark.read.schema(full).parquet(result_dir)
     except Exception as err:
@@ -155,4 +156,4 @@ def latest_result(spark: SparkSession, result_dir: str, schema: StructType, epoc
     last = stored.agg(F.max("epoch")).first()[0]
     if last is None:
         return spark.createDataFrame([], schema)
-    return stored.where(F.col("epoch") == F.lit(last)).drop("epoch")
+    return stored.where(F.col("epoch") == F.lit(last)).select(*schema.names)
