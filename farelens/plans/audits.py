@@ -19,7 +19,7 @@ from farelens.columns import (
 from farelens.functions.predicates import complete, in_month, month_partition, open_range, outlier_class
 from farelens.operators import profiling
 from farelens.operators.cleaning import columns_of_kind
-from farelens.plans.common import checked_trips
+from farelens.plans.common import checked_trips, trips_by_month
 from farelens.runtime import run_dir
 from farelens.sources.readers import TRIP_VIEW, sql_view
 from farelens.sources.sinks import write_new
@@ -154,7 +154,7 @@ def out_of_month_trips(
 ) -> DataFrame:
     """Raw trips per pickup date outside the file's month. On a table
     partitioned by pickup month, the month's own partition is not read."""
-    trips = checked_trips(spark, data_dir)
+    trips = trips_by_month(spark, data_dir)
     outside = ~in_month(PICKUP, trips.schema[PICKUP].dataType, year, month)
     partition = month_partition(trips.schema, year, month)
     if partition is not None:

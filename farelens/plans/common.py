@@ -24,6 +24,12 @@ def checked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_trip_schema(read_trips(spark, data_dir))
 
 
+def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked trips for a job on one month, with the partition columns of a
+    table stored by month, so that only this month is read."""
+    return require_trip_schema(read_trips(spark, data_dir, with_partitions=True))
+
+
 def months_of(stored: DataFrame, loaded: DataFrame, year: str, month: str) -> DataFrame:
     """The rows of ``stored`` in the months that ``loaded`` has.
 

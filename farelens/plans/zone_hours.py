@@ -8,6 +8,10 @@ joined after aggregating, so the join sees a few thousand rows.
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +32,7 @@ from farelens.plans.common import (
     ZONE_HOUR_STATS_SQL,
     checked_trips,
     months_of,
+    trips_by_month,
 )
 from farelens.runtime import stable_dir
 from farelens.sources.readers import read_zones
@@ -36,7 +41,7 @@ from farelens.sources.sinks import read_partitioned, write_partitions
 
 def clean_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Valid trips of one month, ids as text, pickup date parts added."""
-    return cleaning.clean_trips(checked_trips(spark, data_dir), year, month)
+    return cleaning.clean_trips(trips_by_month(spark, data_dir), year, month)
 
 
 CLEAN_TRIPS_SQL = f"""
@@ -58,7 +63,7 @@ FROM ({VALID_TRIPS_SQL}) v
 def zone_hour_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Per pickup zone, date and hour of the month: mean distance, mean
     amount and number of valid trips. Hours without trips are absent."""
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     return aggregates.zone_hour_stats(valid)
 
 
@@ -78,27 +83,54 @@ _MONTHLY_SCHEMA = T.StructType(
 )
 
 
-def write_zone_hour_stats_monthly(trips: DataFrame, path: str) -> None:
+def valid_months(trips: DataFrame) -> DataFrame:
+    """The pickup months that have valid trips."""
+    return (
+        cleaning.valid_trips(trips, None, None)
+        .select(F.year(PICKUP).alias("transaction_year"), F.month(PICKUP).alias("transaction_month"))
+        .distinct()
+    )
+
+
+def write_zone_hour_stats_monthly(trips: DataFrame, path: str, resume: bool = False) -> None:
     """Zone-hour statistics of valid trips of every month, written to
     ``path`` partitioned by transaction_year and transaction_month.
 
-    A rerun, or a run after a stopped one, replaces exactly the months it
-    computes, so each month's rows are present once.
+    Each month is committed on its own and replaces what the folder had of it,
+    so its rows are present once after any number of runs. With ``resume``,
+    months that the folder already has are not computed again: use it after a
+    stopped run over the same trips.
     """
-    stats = aggregates.zone_hour_stats(cleaning.valid_trips(trips, None, None), with_year=True)
-    write_partitions(stats.select(*[f.name for f in _MONTHLY_SCHEMA.fields]), path, ["transaction_year", "transaction_month"])
-
-
-def zone_hour_stats_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    months = valid_months(trips)
+    if resume:
+        months = months.join(stored_statistics(trips.sparkSession, path), months.columns, "left_anti")
+    for year, month in sorted(months.collect()):
+        stats = aggregates.zone_hour_stats(cleaning.valid_trips(trips, year, month), with_year=True)
+        write_partitions(stats.select(*_MONTHLY_SCHEMA.names), path, ["transaction_year", "transaction_month"])
+
+
+def stored_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """What the folder of monthly statistics has; nothing if it does not exist yet."""
+    try:
+        return read_partitioned(spark, path, _MONTHLY_SCHEMA)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _MONTHLY_SCHEMA)
+
+
+def zone_hour_stats_monthly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Zone-hour statistics for every pickup month present, kept in a folder
-    partitioned by year and month; returns the months of these trips."""
+    partitioned by year and month; returns the months of these trips.
+    ``resume`` finishes a stopped run without redoing its finished months."""
     path = output_dir or stable_dir(spark, "zone_hour_stats_monthly", data_dir)
-    trips = checked_trips(spark, data_dir)
-    write_zone_hour_stats_monthly(trips, path)
-    months = cleaning.valid_trips(trips, None, None).select(
-        F.year(PICKUP).alias("transaction_year"), F.month(PICKUP).alias("transaction_month")
+    trips = trips_by_month(spark, data_dir)
+    write_zone_hour_stats_monthly(trips, path, resume)
+    stored = months_of(
+        stored_statistics(spark, path), valid_months(trips), "transaction_year", "transaction_month"
     )
-    stored = months_of(read_partitioned(spark, path, _MONTHLY_SCHEMA), months, "transaction_year", "transaction_month")
     return stored.select(*ZONE_HOUR_COLUMNS, "transaction_year")
 
 
@@ -125,7 +157,7 @@ def borough_hour_stats(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
     zones); the zone lookup is then joined to that small result and the
     sums are rolled up to boroughs.
     """
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     sums = enrichment.join_zones(aggregates.zone_hour_sums(valid), read_zones(spark, data_dir))
     return sums.groupBy("Borough", "transaction_date", "transaction_hour").agg(
         F.sum("trip_count").alias("trip_count"),
@@ -150,7 +182,7 @@ GROUP BY 1, 2, 3
 def weekday_hour_demand(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Valid trips and mean amount and distance per weekday (Monday 0) and
     hour of the pickup."""
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     return valid.groupBy(
         F.weekday(F.col(PICKUP)).alias("transaction_week_day"),
         F.hour(PICKUP).alias("transaction_hour"),
@@ -182,7 +214,7 @@ def top_pickup_zones(
     ordered limit keeps a top-n per task, and only the n winners meet the
     zone lookup.
     """
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     counts = valid.groupBy(PICKUP_ZONE).agg(F.count(F.lit(1)).alias("trip_count"))
     top = counts.orderBy(F.desc("trip_count"), F.asc(PICKUP_ZONE)).limit(n)
     # At most n rows reach this window.
@@ -214,7 +246,7 @@ def zone_fare_quantiles(
     Quantile sketches of bounded size are built per task and zone and merged
     in two levels, so a zone holding a third of all trips is never gathered
     in one task, nor are all of its sketches."""
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     per_zone = profiling.grouped_quantiles(valid, F.col(PICKUP_ZONE), AMOUNT, (0.5, 0.9))
     return per_zone.select(
         F.col("_key").cast("string").alias(PICKUP_ZONE),
@@ -233,7 +265,7 @@ def modelling_distinct_counts(
     Every valid trip falls in exactly one zone-hour row, so the distinct
     values are counted over the much smaller zone-hour aggregate.
     """
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     stats = aggregates.zone_hour_stats(valid)
     return profiling.distinct_counts(
         stats, ["PULocationID", "transaction_month", "transaction_day", "transaction_hour"]
@@ -292,7 +324,7 @@ def zone_pair_flows(
     """Origin-destination matrix of valid trips: per (pickup zone, drop-off
     zone) the trip count and mean distance and amount. At most zones^2 groups,
     each reduced in every task before the shuffle."""
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     return valid.groupBy(PICKUP_ZONE, "DOLocationID").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.avg(DISTANCE).alias("mean_trip_distance"),
@@ -314,7 +346,7 @@ def borough_day_fare_trend(
     """Per borough and pickup date: valid trips and mean amount, to follow
     demand per borough through the month. Zone-day sums are joined to the
     zone lookup and rolled up; unmatched zones form the NULL borough."""
-    valid = cleaning.valid_trips(checked_trips(spark, data_dir), year, month)
+    valid = cleaning.valid_trips(trips_by_month(spark, data_dir), year, month)
     per_zone_day = valid.groupBy(PICKUP_ZONE, F.to_date(PICKUP).alias("transaction_date")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("amount")
     )
@@ -331,3 +363,64 @@ FROM ({VALID_TRIPS_SQL}) v
 LEFT JOIN zones z ON z.LocationID = v.PULocationID
 GROUP BY 1, 2
 """
+
+
+def zone_hour_history_features(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
+) -> DataFrame:
+    """Demand and fares of every pickup zone in every hour of the month, quiet
+    hours included, with what was known of them before the hour began.
+
+    That is the zone's trips one day and one week earlier (NULL before the
+    month), and the trips and their mean amount over the last 24 hours.
+    Trips are summed per zone and hour first. A zone then has at most one entry
+    for each hour of the month, whatever its number of trips, so one task can
+    fill in its quiet hours and look back.
+    """
+    first, hours = date(year, month, 1), 24 * monthrange(year, month)[1]
+    hour = F.datediff("transaction_date", F.lit(first)) * 24 + F.col("transaction_hour")
+    sums = aggregates.zone_hour_sums(cleaning.valid_trips(trips_by_month(spark, data_dir), year, month))
+    busy = sums.groupBy(F.col(PICKUP_ZONE).cast("string").alias(PICKUP_ZONE)).agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(hour, F.struct(F.col("trip_count").alias("n"), F.col("sum_total_amount").alias("amount"))))
+        ).alias("busy")
+    )
+    every = busy.select(PICKUP_ZONE, "busy", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hour")).select(
+        PICKUP_ZONE,
+        "hour",
+        F.coalesce(F.col("busy")[F.col("hour")]["n"], F.lit(0)).alias("trip_count"),
+        F.col("busy")[F.col("hour")]["amount"].alias("amount"),
+    )
+    zone = Window.partitionBy(PICKUP_ZONE).orderBy("hour")
+    last_day = zone.rowsBetween(-24, -1)
+    recent = F.coalesce(F.sum("trip_count").over(last_day), F.lit(0))
+    return every.select(
+        PICKUP_ZONE,
+        F.date_add(F.lit(first), F.floor(F.col("hour") / 24).cast("int")).alias("transaction_date"),
+        (F.col("hour") % 24).alias("transaction_hour"),
+        "trip_count",
+        F.try_divide("amount", "trip_count").alias("mean_total_amount"),
+        F.lag("trip_count", 24).over(zone).alias("trips_day_before"),
+        F.lag("trip_count", 168).over(zone).alias("trips_week_before"),
+        recent.alias("trips_last_24h"),
+        F.try_divide(F.sum("amount").over(last_day), recent).alias("mean_amount_last_24h"),
+    )
+
+
+ZONE_HOUR_HISTORY_FEATURES_SQL = f"""
+WITH v AS (SELECT CAST(PULocationID AS VARCHAR) AS zone, date_trunc('hour', tpep_pickup_datetime) AS h, total_amount
+           FROM ({VALID_TRIPS_SQL}) t),
+g AS (SELECT zone, h FROM (SELECT DISTINCT zone FROM v) z,
+      (SELECT unnest(generate_series(TIMESTAMP '2024-09-01', TIMESTAMP '2024-09-30 23:00:00', INTERVAL 1 HOUR)) AS h) s),
+c AS (SELECT g.zone, g.h, count(v.h) AS n, avg(v.total_amount) AS mean, sum(v.total_amount) AS amount
+      FROM g LEFT JOIN v ON v.zone = g.zone AND v.h = g.h GROUP BY 1, 2)
+SELECT c.zone AS PULocationID, CAST(c.h AS DATE) AS transaction_date, CAST(hour(c.h) AS INTEGER) AS transaction_hour,
+       c.n AS trip_count, c.mean AS mean_total_amount, d.n AS trips_day_before, w.n AS trips_week_before,
+       (SELECT CAST(coalesce(sum(l.n), 0) AS BIGINT) FROM c l
+        WHERE l.zone = c.zone AND l.h < c.h AND l.h >= c.h - INTERVAL 24 HOUR) AS trips_last_24h,
+       (SELECT sum(l.amount) / sum(l.n) FROM c l
+        WHERE l.zone = c.zone AND l.h < c.h AND l.h >= c.h - INTERVAL 24 HOUR AND l.n > 0) AS mean_amount_last_24h
+FROM c
+LEFT JOIN c d ON d.zone = c.zone AND d.h = c.h - INTERVAL 24 HOUR
+LEFT JOIN c w ON w.zone = c.zone AND w.h = c.h - INTERVAL 168 HOUR
+"""

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farelens.columns import PICKUP_MONTH, PICKUP_YEAR
+
 # Session view name under which the raw trips are queried with SQL.
 TRIP_VIEW = "yellow_tripdata"
 
@@ -90,9 +92,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trip records: one row per reported trip, as stored."""
-    return read_table(spark, data_dir, "trips")
+def read_trips(spark: SparkSession, data_dir: str, with_partitions: bool = False) -> DataFrame:
+    """Raw trip records: one row per reported trip.
+
+    A table stored by month also has a pickup year and month. They are part of
+    its layout, not of the records, and only come along ``with_partitions``,
+    for jobs that filter by them.
+    """
+    trips = read_table(spark, data_dir, "trips")
+    return trips if with_partitions else trips.drop(PICKUP_YEAR, PICKUP_MONTH)
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:

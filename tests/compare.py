@@ -13,7 +13,7 @@ import math
 
 import duckdb
 
-TABLES = ("trips", "zones", "weather", "holidays")
+TABLES = ("trips", "zones", "weather", "holidays", "trip_reports")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
