@@ -1,9 +1,9 @@
 """Remove passages that an earlier document already has, word for word.
 
 Every document is cut into blocks of fixed length that do not overlap, and
-these form the index. Rolling windows of the same length are looked up in it,
-one from every fourth word: block length and step have no common factor, so of
-the blocks within a common passage one always meets a probe. Around each hit
+these form the index. Every rolling window of the same length is looked up in
+it. Blocks are half as long as a passage, so each passage that two documents
+share holds a whole block of either, which a window of the other meets. Around each hit
 the passage is extended: all windows of the full length that contain the hit
 are compared, and those that also begin in a document with a smaller id are
 removed. Together they make up the maximal repeats.
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +23,13 @@ from pyspark.sql import functions as F
 from farelens.llm import tables
 from farelens.runtime import cut_lineage
 
-_STEP = 4
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def block_length(passage: int, step: int = _STEP) -> int:
-    """The longest block of which any passage holds ``step`` in a row, without a common factor with ``step``."""
-    length = (passage + 1) // (step + 1)
-    while length > 1 and gcd(length, step) > 1:
-        length -= 1
-    if length < 1:
-        raise ValueError(f"a passage needs at least {step} words")
-    return length
-
-
-def sequence_hashes(words: list[bytes], length: int, step: int) -> np.ndarray:
-    """A 64-bit hash of ``length`` consecutive words from every ``step``-th word on."""
+def window_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """A 64-bit hash of every window of ``length`` consecutive words."""
     digest, join = xxhash.xxh3_64_intdigest, b" ".join
-    starts = range(0, len(words) - length + 1, step)
+    starts = range(len(words) - length + 1)
     return np.fromiter((digest(join(words[i : i + length])) for i in starts), np.uint64, len(starts)).view(np.int64)
 
 
@@ -53,8 +41,8 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _anchors(length: int, step: int):
-    """For batches of ``doc_id, text`` the hashes of all blocks and probes, with their places.
+def _anchors(length: int):
+    """For batches of ``doc_id, text`` the hashes of all windows, with their places.
 
     ``low`` has four times the start, plus 2 for a block and 1 for a sure hit.
     What occurs more than once in a batch is a sure hit and only stands for
@@ -67,13 +55,11 @@ def _anchors(length: int, step: int):
             hashes, ids, places = [], [], []
             for doc_id, text in zip(*map(batch.column, ("doc_id", "text"))):
                 words = text.as_py().encode().split() if doc_id.is_valid else []
-                for every, block in ((length, 2), (step, 0)):
-                    found = sequence_hashes(words, length, every)
-                    starts = np.arange(len(found)) * every
-                    new = np.full(len(found), True) if block else starts % length != 0  # else it is a block, too
-                    hashes.append(found[new])
-                    places.append(4 * starts[new] + block)
-                    ids.append(np.full(new.sum(), doc_id.as_py() or 0, np.int64))
+                found = window_hashes(words, length)
+                starts = np.arange(len(found))
+                hashes.append(found)
+                places.append(4 * starts + 2 * (starts % length == 0))
+                ids.append(np.full(len(found), doc_id.as_py() or 0, np.int64))
             if not hashes:
                 continue
             anchor, place, doc_id = map(np.concatenate, (hashes, places, ids))
@@ -189,7 +175,7 @@ def _later_copies(rows: DataFrame, passage: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, passage: int = 50, step: int = _STEP, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove every word within ``passage`` words that also stand in a document with a smaller id.
 
@@ -200,14 +186,14 @@ def remove_repeats(
     nothing from others. Rows repeated with one id are versions of one document:
     they take nothing from each other and lose words at the same places.
     """
-    length = block_length(passage, step)
+    length = (passage + 1) // 2
     rows = tables.id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
 
     packed = rows.select("doc_id", _compressed("text").alias("packed"))  # crosses the network once
 
     keyed = "high long, low long, doc_id long"
     same = Window.partitionBy("high")
-    anchors = rows.mapInArrow(_anchors(length, step), keyed)
+    anchors = rows.mapInArrow(_anchors(length), keyed)
     anchors = anchors.withColumns({"n": F.count("*").over(same), "block": F.max(F.col("low").bitwiseAND(2)).over(same)})
     hits = anchors.where("low % 2 = 1 OR (n > 1 AND block > 0)")
     hits = hits.groupBy("doc_id").agg(F.collect_set(F.shiftright("low", 2)).alias("hits"))
