@@ -2,8 +2,10 @@
 
 Every document is cut into blocks of fixed length that do not overlap, and
 these form the index. Every rolling window of the same length is looked up in
-it. Blocks are half as long as a passage, so each passage that two documents
-share holds a whole block of either, which a window of the other meets. Around each hit
+it. Blocks are half as long as a passage, so a passage that two documents share
+always holds a whole block, which a window of the other document meets. Looking
+up only every n-th window takes shorter blocks and finds the same: block length
+and step have no common factor, so one block always meets a probe. Around each hit
 the passage is extended: all windows of the full length that contain the hit
 are compared, and those that also begin in a document with a smaller id are
 removed. Together they make up the maximal repeats.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +26,34 @@ from pyspark.sql import functions as F
 from farelens.llm import tables
 from farelens.runtime import cut_lineage
 
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
+_AT_ONCE = 500_000  # windows held in memory, unless one document has more
+_SPREAD = np.uint64(_BASE)
+
+
+def block_length(passage: int, step: int = 1) -> int:
+    """The longest block of which any passage holds ``step`` in a row, without a common factor with ``step``."""
+    length = (passage + 1) // (step + 1)
+    while length > 1 and gcd(length, step) > 1:
+        length -= 1
+    if length < 1:
+        raise ValueError(f"a passage needs at least {step} words")
+    return length
 
 
 def window_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A 64-bit hash of every window of ``length`` consecutive words."""
-    digest, join = xxhash.xxh3_64_intdigest, b" ".join
-    starts = range(len(words) - length + 1)
-    return np.fromiter((digest(join(words[i : i + length])) for i in starts), np.uint64, len(starts)).view(np.int64)
+    """A 64-bit hash of every window of ``length`` consecutive words.
+
+    It is a polynomial of the words' own hashes, modulo 2**64, taken from running
+    sums, so a longer window costs no more.
+    """
+    if len(words) < length:
+        return np.zeros(0, np.int64)
+    powers = np.full(len(words), _BASE, np.uint64).cumprod()
+    back = np.full(len(words), pow(_BASE, -1, 2**64), np.uint64).cumprod()
+    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    sums = np.concatenate([np.zeros(1, np.uint64), (each * powers).cumsum()])
+    return ((sums[length:] - sums[:-length]) * back[: len(words) - length + 1]).view(np.int64)
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,28 +64,36 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _anchors(length: int):
-    """For batches of ``doc_id, text`` the hashes of all windows, with their places.
+def _anchors(length: int, step: int):
+    """For batches of ``doc_id, text`` the hashes of all blocks and probes, with their places.
 
     ``low`` has four times the start, plus 2 for a block and 1 for a sure hit.
-    What occurs more than once in a batch is a sure hit and only stands for
-    itself, under a hash of its own; one more row carries the shared hash to the
-    other batches. So no hash has more rows than there are batches.
+    What occurs more than once in a portion of the documents is a sure hit and
+    only stands for itself, under a hash of its own; one more row carries the
+    shared hash to the other portions. So no hash has more rows than there are
+    portions.
     """
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        found, size = [], 0
         for batch in batches:
-            hashes, ids, places = [], [], []
             for doc_id, text in zip(*map(batch.column, ("doc_id", "text"))):
-                words = text.as_py().encode().split() if doc_id.is_valid else []
-                found = window_hashes(words, length)
-                starts = np.arange(len(found))
-                hashes.append(found)
-                places.append(4 * starts + 2 * (starts % length == 0))
-                ids.append(np.full(len(found), doc_id.as_py() or 0, np.int64))
-            if not hashes:
-                continue
-            anchor, place, doc_id = map(np.concatenate, (hashes, places, ids))
+                if not doc_id.is_valid:
+                    continue
+                hashes = window_hashes(text.as_py().encode().split(), length)
+                starts = np.arange(len(hashes))
+                block = starts % length == 0
+                used = np.flatnonzero(block | (starts % step == 0))
+                found.append((hashes[used], 4 * starts[used] + 2 * block[used], np.full(len(used), doc_id.as_py(), np.int64)))
+                size += len(used)
+                if size >= _AT_ONCE:
+                    yield tuple(map(np.concatenate, zip(*found)))
+                    found, size = [], 0
+        if found:
+            yield tuple(map(np.concatenate, zip(*found)))
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for anchor, place, doc_id in portions(batches):
             order, new = _groups(doc_id, anchor)
             first = np.flatnonzero(new)
             if not len(first):
@@ -175,7 +206,7 @@ def _later_copies(rows: DataFrame, passage: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, passage: int = 50, step: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove every word within ``passage`` words that also stand in a document with a smaller id.
 
@@ -186,14 +217,14 @@ def remove_repeats(
     nothing from others. Rows repeated with one id are versions of one document:
     they take nothing from each other and lose words at the same places.
     """
-    length = (passage + 1) // 2
+    length = block_length(passage, step)
     rows = tables.id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
 
     packed = rows.select("doc_id", _compressed("text").alias("packed"))  # crosses the network once
 
     keyed = "high long, low long, doc_id long"
     same = Window.partitionBy("high")
-    anchors = rows.mapInArrow(_anchors(length), keyed)
+    anchors = rows.mapInArrow(_anchors(length, step), keyed)
     anchors = anchors.withColumns({"n": F.count("*").over(same), "block": F.max(F.col("low").bitwiseAND(2)).over(same)})
     hits = anchors.where("low % 2 = 1 OR (n > 1 AND block > 0)")
     hits = hits.groupBy("doc_id").agg(F.collect_set(F.shiftright("low", 2)).alias("hits"))
