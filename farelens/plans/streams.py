@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from farelens.columns import PICKUP_MONTH
 from farelens.runtime import run_dir
-from farelens.sources.readers import read_zones
+from farelens.sources.readers import read_zones, table_path
 from farelens.sources.schema_check import require_schema, require_trip_schema
 from farelens.streaming import trip_streams
 
@@ -67,7 +68,8 @@ def _trip_stream(
         schema = trip_stream_schema(spark, data_dir)
     else:
         require_schema(schema)
-    return trip_streams.trip_file_stream(spark, f"{data_dir}/{TRIP_FILE_GLOB}", schema, max_files_per_trigger)
+    source = table_path(data_dir, "trips") if PICKUP_MONTH in schema.names else f"{data_dir}/{TRIP_FILE_GLOB}"
+    return trip_streams.trip_file_stream(spark, source, schema, max_files_per_trigger)
 
 
 def _run(totals: DataFrame, base: str) -> int | None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from farelens.columns import AMOUNT, DEFAULT_MONTH, DEFAULT_YEAR, DISTANCE, PASSENGERS, PICKUP, PICKUP_ZONE
+from farelens.columns import AMOUNT, DEFAULT_MONTH, DEFAULT_YEAR, DISTANCE, PASSENGERS, PICKUP, PICKUP_MONTH, PICKUP_ZONE
 from farelens.operators import cleaning, enrichment, profiling
 
 
@@ -34,8 +34,14 @@ def trip_file_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Trip rows from the Parquet files appearing at ``source``, a folder or a pattern of files and folders."""
+    """Trip rows from the Parquet files appearing at ``source``, a folder or a pattern of files and folders.
+
+    A ``schema`` with the pickup year and month stands for a table stored by
+    month, whose folder is ``source``.
+    """
     reader = spark.readStream.schema(schema)
+    if PICKUP_MONTH in schema.names:
+        reader = reader.option("basePath", source)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
