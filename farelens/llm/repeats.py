@@ -3,19 +3,20 @@
 Every document is cut into blocks of fixed length that do not overlap, and
 these form the index. Every rolling window of the same length is looked up in
 it. Blocks are half as long as a passage, so a passage that two documents share
-always holds a whole block, which a window of the other document meets. Looking
-up only every n-th window takes shorter blocks and finds the same: block length
-and step have no common factor, so one block always meets a probe. Around each hit
-the passage is extended: all windows of the full length that contain the hit
-are compared, and those that also begin in a document with a smaller id are
-removed. Together they make up the maximal repeats.
+always holds a whole block, which a window of the other document meets. Around
+each hit the passage is extended: all windows of the full length that contain
+the hit are compared, and those that also begin in a document with a smaller id
+are removed. Together they make up the maximal repeats.
+
+Neighbouring windows travel together. Each has as its key the smallest hash
+among the short word sequences in it. Equal windows have equal keys, and
+neighbours mostly share theirs, so a run of windows with one key is one row.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -28,32 +29,39 @@ from farelens.runtime import cut_lineage
 
 _BASE = 0x9E3779B97F4A7C15
 _AT_ONCE = 500_000  # windows held in memory, unless one document has more
+_MOST_KEYS = 50_000  # a key of a larger share of the windows than one in so many is split
 _SPREAD = np.uint64(_BASE)
 
 
-def block_length(passage: int, step: int = 1) -> int:
-    """The longest block of which any passage holds ``step`` in a row, without a common factor with ``step``."""
-    length = (passage + 1) // (step + 1)
-    while length > 1 and gcd(length, step) > 1:
-        length -= 1
-    if length < 1:
-        raise ValueError(f"a passage needs at least {step} words")
-    return length
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def window_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A 64-bit hash of every window of ``length`` consecutive words.
+def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every window of ``length`` consecutive words, given as hashes.
 
-    It is a polynomial of the words' own hashes, modulo 2**64, taken from running
-    sums, so a longer window costs no more.
+    It is a polynomial modulo 2**64, taken from running sums, so a longer window
+    costs no more.
     """
     if len(words) < length:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     powers = np.full(len(words), _BASE, np.uint64).cumprod()
     back = np.full(len(words), pow(_BASE, -1, 2**64), np.uint64).cumprod()
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    sums = np.concatenate([np.zeros(1, np.uint64), (each * powers).cumsum()])
-    return ((sums[length:] - sums[:-length]) * back[: len(words) - length + 1]).view(np.int64)
+    sums = np.concatenate([np.zeros(1, np.uint64), (words * powers).cumsum()])
+    return (sums[length:] - sums[:-length]) * back[: len(words) - length + 1]
+
+
+def window_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """For every window the smallest hash among the sequences of a third of its length in it."""
+    short = max(length // 3, 1)
+    smallest, width, span = window_hashes(words, short), length - short + 1, 1
+    if len(words) < length:
+        return smallest[:0]
+    while 2 * span <= width:
+        smallest = np.minimum(smallest[:-span], smallest[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(smallest[: len(smallest) - rest], smallest[rest:])
 
 
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,56 +72,100 @@ def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _anchors(length: int, step: int):
-    """For batches of ``doc_id, text`` the hashes of all blocks and probes, with their places.
+def _portions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Key, hash, start, block and document of all windows, for one portion of the documents after another.
 
-    ``low`` has four times the start, plus 2 for a block and 1 for a sure hit.
-    What occurs more than once in a portion of the documents is a sure hit and
-    only stands for itself, under a hash of its own; one more row carries the
-    shared hash to the other portions. So no hash has more rows than there are
-    portions.
+    A last array tells the windows that occur more than once in their portion.
+    These surely are hits and only stand for themselves. The first of them is
+    there once more, to be compared with other portions, so no window is
+    compared more often than there are portions.
     """
 
-    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    def parts() -> Iterator[tuple[np.ndarray, ...]]:
         found, size = [], 0
         for batch in batches:
             for doc_id, text in zip(*map(batch.column, ("doc_id", "text"))):
                 if not doc_id.is_valid:
                     continue
-                hashes = window_hashes(text.as_py().encode().split(), length)
+                words = _word_hashes(text.as_py().encode().split())
+                hashes, keys = window_hashes(words, length), window_keys(words, length)
                 starts = np.arange(len(hashes))
-                block = starts % length == 0
-                used = np.flatnonzero(block | (starts % step == 0))
-                found.append((hashes[used], 4 * starts[used] + 2 * block[used], np.full(len(used), doc_id.as_py(), np.int64)))
-                size += len(used)
+                found.append((keys, hashes, starts, starts % length == 0, np.full(len(hashes), doc_id.as_py(), np.int64)))
+                size += len(hashes)
                 if size >= _AT_ONCE:
                     yield tuple(map(np.concatenate, zip(*found)))
                     found, size = [], 0
-        if found:
+        if size:
             yield tuple(map(np.concatenate, zip(*found)))
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchor, place, doc_id in portions(batches):
-            order, new = _groups(doc_id, anchor)
+    for keys, hashes, starts, block, doc_id in parts():
+        order, new = _groups(doc_id, hashes)
+        first = np.flatnonzero(new)
+        times = np.diff(first, append=len(order))
+        asks, sure = order[first], np.sort(order[np.repeat(times > 1, times)])
+        block[asks] = np.maximum.reduceat(block[order], first)
+        both = np.concatenate([np.sort(asks), sure])
+        yield *(x[both] for x in (keys, hashes, starts, block, doc_id)), np.arange(len(both)) >= len(asks)
+
+
+def _frequent_keys(rows: DataFrame, length: int) -> np.ndarray:
+    """Keys that hold more than one in ``_MOST_KEYS`` of the windows to compare, so at most that many."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, *_, sure in _portions(batches, length):
+            found, n = np.unique(keys[~sure], return_counts=True)
+            often = n * _MOST_KEYS > n.sum()
+            found, often_n = found[often].view(np.int64), n[often]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *found.tolist()], pa.int64()), pa.array([n.sum(), *often_n.tolist()], pa.int64())], ["key", "n"]
+            )
+
+    found = cut_lineage(rows.mapInArrow(counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    total = found.where("key IS NULL").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    frequent = found.where(F.col("key").isNotNull() & (F.col("n") * _MOST_KEYS > total)).select("key").collect()
+    return np.array([row["key"] for row in frequent], np.int64).view(np.uint64)
+
+
+def _runs(length: int, frequent: np.ndarray):
+    """For batches of ``doc_id, text`` the runs of neighbouring windows with one key.
+
+    ``place`` has twice the start of the first, plus 1 for sure hits. ``marks``
+    has 15 bits of each window's hash, and as lowest bit whether it is a block.
+    Few different windows share a key, and whatever meets is compared in full
+    later. A window with a frequent key has its own hash as key instead.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, hashes, starts, block, doc_id, sure in _portions(batches, length):
+            keys = np.where(np.isin(keys, frequent) & ~sure, hashes, keys)
+            new = np.ones(len(keys), bool)
+            new[1:] = (np.diff(starts) != 1) | (np.diff(doc_id) != 0) | np.diff(sure) | (~sure[1:] & (keys[1:] != keys[:-1]))
             first = np.flatnonzero(new)
-            if not len(first):
-                continue
-            shared = np.repeat(np.diff(first, append=len(order)) > 1, np.diff(first, append=len(order)))
-            asks = order[first]
-            place[asks] |= np.maximum.reduceat(place[order] & 2, first)
-            asks.sort()  # neighbours of one document compress better
-            sure = order[shared]
-            own = (anchor.view(np.uint64)[sure] + doc_id.view(np.uint64)[sure] + place.view(np.uint64)[sure]) * _SPREAD
+            own = (doc_id[first].view(np.uint64) * _SPREAD + starts[first].view(np.uint64)) * _SPREAD
+            marks = (hashes >> np.uint64(48)).astype(np.uint16) & np.uint16(0xFFFE) | block
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([anchor[asks], own.view(np.int64)])),
-                    pa.array(np.concatenate([place[asks], place[sure] | 1])),
-                    pa.array(np.concatenate([doc_id[asks], doc_id[sure]])),
+                    pa.array(np.where(sure[first], own, keys[first]).view(np.int64)),
+                    pa.array(doc_id[first]),
+                    pa.array(2 * starts[first] + sure[first]),
+                    pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), pa.array(marks.view(np.int16))),
                 ],
-                ["high", "low", "doc_id"],
+                ["key", "doc_id", "place", "marks"],
             )
 
-    return anchors
+    return runs
+
+
+def _hits(rows: DataFrame, length: int) -> DataFrame:
+    """``doc_id`` and ``hits``: where windows begin that equal a block elsewhere, or a window nearby."""
+    runs = rows.mapInArrow(_runs(length, _frequent_keys(rows, length)), "key long, doc_id long, place long, marks array<short>")
+    # A fixed number of partitions: judged by their packed size, they would be merged into too large ones.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = runs.repartition(partitions, "key").select("key", "doc_id", "place", F.posexplode("marks").alias("nth", "mark"))
+    same = Window.partitionBy("key", F.shiftright("mark", 1))
+    windows = windows.withColumns({"n": F.count("*").over(same), "block": F.max(F.col("mark").bitwiseAND(1)).over(same)})
+    hits = windows.where("place % 2 = 1 OR (n > 1 AND block > 0)")
+    return hits.groupBy("doc_id").agg(F.collect_set(F.shiftright("place", 1) + F.col("nth")).alias("hits"))
 
 
 def _starts_near(hits: np.ndarray, words: int, passage: int, length: int) -> np.ndarray:
@@ -206,7 +258,7 @@ def _later_copies(rows: DataFrame, passage: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, passage: int = 50, step: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, passage: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove every word within ``passage`` words that also stand in a document with a smaller id.
 
@@ -217,21 +269,15 @@ def remove_repeats(
     nothing from others. Rows repeated with one id are versions of one document:
     they take nothing from each other and lose words at the same places.
     """
-    length = block_length(passage, step)
+    length = (passage + 1) // 2
     rows = tables.id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
 
     packed = rows.select("doc_id", _compressed("text").alias("packed"))  # crosses the network once
 
     keyed = "high long, low long, doc_id long"
-    same = Window.partitionBy("high")
-    anchors = rows.mapInArrow(_anchors(length, step), keyed)
-    anchors = anchors.withColumns({"n": F.count("*").over(same), "block": F.max(F.col("low").bitwiseAND(2)).over(same)})
-    hits = anchors.where("low % 2 = 1 OR (n > 1 AND block > 0)")
-    hits = hits.groupBy("doc_id").agg(F.collect_set(F.shiftright("low", 2)).alias("hits"))
-
     # Whole copies lose all words, so a text that a third of the documents share is compared once.
     copies = cut_lineage(_later_copies(rows, passage))
-    hits = hits.join(copies, "doc_id", "left_anti")
+    hits = _hits(rows, length).join(copies, "doc_id", "left_anti")
     windows = packed.join(hits, "doc_id", "left").mapInArrow(_windows_around_hits(passage, length), keyed)
     same = Window.partitionBy("high", F.shiftright("low", 32))
     repeated = windows.withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR low % 2 != 0")
