@@ -1,59 +1,3 @@
 """Column expressions used by the operators: predicates, calendar parts,
 text scrubbing, binning and key hashing. All are built-in Spark functions,
 so they run inside whole-stage codegen."""
-
-from farelens.functions.binning import equal_width_bin, position_bucket, widen_constant
-from farelens.functions.dates import (
-    as_date,
-    date_parts,
-    epoch_micros,
-    weekday_index,
-    weekend_flag,
-)
-from farelens.functions.hashing import key_text, keyed_split_label, md5_percent
-from farelens.functions.predicates import (
-    amount_classes,
-    compare,
-    complete,
-    in_month,
-    is_missing,
-    is_present,
-    month_bounds,
-    month_partition,
-    open_range,
-    outlier_class,
-)
-from farelens.functions.text import (
-    scrub,
-    try_number,
-    weather_type,
-    zero_if_missing,
-)
-
-__all__ = [
-    "amount_classes",
-    "as_date",
-    "compare",
-    "complete",
-    "date_parts",
-    "epoch_micros",
-    "equal_width_bin",
-    "in_month",
-    "is_missing",
-    "is_present",
-    "key_text",
-    "keyed_split_label",
-    "md5_percent",
-    "month_bounds",
-    "month_partition",
-    "open_range",
-    "outlier_class",
-    "position_bucket",
-    "scrub",
-    "try_number",
-    "weather_type",
-    "weekday_index",
-    "weekend_flag",
-    "widen_constant",
-    "zero_if_missing",
-]

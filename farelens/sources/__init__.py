@@ -1,48 +1 @@
 """Readers, writers, schema checks and session views."""
-
-from farelens.sources.readers import (
-    TRIP_VIEW,
-    inline_table,
-    read_holidays,
-    read_table,
-    read_trips,
-    read_weather,
-    read_zones,
-    scan_csv,
-    scan_csv_encoded,
-    scan_format,
-    scan_parquet,
-    sql_view,
-    table_path,
-)
-from farelens.sources.schema_check import (
-    TripSchemaError,
-    require_schema,
-    require_trip_schema,
-    trip_schema_report,
-)
-from farelens.sources.sinks import read_partitioned, save_table, write_new, write_partitions
-
-__all__ = [
-    "TRIP_VIEW",
-    "TripSchemaError",
-    "inline_table",
-    "read_holidays",
-    "read_partitioned",
-    "read_table",
-    "read_trips",
-    "read_weather",
-    "read_zones",
-    "require_schema",
-    "require_trip_schema",
-    "save_table",
-    "scan_csv",
-    "scan_csv_encoded",
-    "scan_format",
-    "scan_parquet",
-    "sql_view",
-    "table_path",
-    "trip_schema_report",
-    "write_new",
-    "write_partitions",
-]
