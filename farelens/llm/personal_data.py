@@ -35,8 +35,9 @@ _GENERATORS = {
 }
 LEARNT_KINDS = tuple(k for k in _GENERATORS if k not in BASE_KINDS)
 
-# A character without which a kind cannot occur, to skip most texts cheaply.
-_NEEDS = {"email": "@", "ip": ".", "phone": "+"}
+# What a text must have for a kind to occur, to skip most texts cheaply. Card numbers may have a space
+# or hyphen between all digits.
+_NEEDS = {"email": "@", "ip": r"\.", "card": "[0-9][ -]?[0-9]", "phone": r"\+"}
 _CUES = "phone|call|tel|fax|mobile|contact|ssn|social|iban|account|card|mail|address|ip"
 _CONTEXT = 24
 _CANDIDATE = "struct<kind:string,start:int,end:int,match:string,before:string,after:string>"
@@ -93,7 +94,7 @@ def propose(docs: DataFrame, text_col: str = "text") -> DataFrame:
     others = [c for c in docs.columns if c != text_col]
     cut = docs
     for kind, pattern in _GENERATORS.items():
-        may = F.contains(text, F.lit(_NEEDS[kind])) if kind in _NEEDS else text.rlike("[0-9]{2}")
+        may = text.rlike(_NEEDS.get(kind, "[0-9]{2}"))
         cut = cut.withColumn(f"{kind}_matches", F.when(may, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
     for kind, pattern in _GENERATORS.items():
         found = F.size(f"{kind}_matches") > 0
