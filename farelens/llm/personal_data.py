@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm import spans, tables
 from farelens.llm.boosting import BoostedTrees, fit_boosted_trees
+from farelens.runtime import cut_lineage
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -40,6 +41,7 @@ LEARNT_KINDS = tuple(k for k in _GENERATORS if k not in BASE_KINDS)
 _NEEDS = {"email": "@", "ip": r"\.", "card": "[0-9][ -]?[0-9]", "phone": r"\+"}
 _CUES = "phone|call|tel|fax|mobile|contact|ssn|social|iban|account|card|mail|address|ip"
 _CONTEXT = 24
+_SCORES = 2**16  # steps in which scores are counted; a power of two divides without rounding
 _CANDIDATE = "struct<kind:string,start:int,end:int,match:string,before:string,after:string>"
 
 
@@ -127,28 +129,42 @@ def propose(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return cut.select(*others, F.concat(*map(located, _GENERATORS)).alias("candidates"))
 
 
-def fit_selector(
-    docs: DataFrame, most_documents: int = 4_000, most_each: int = 8, precision: float = 0.98
-) -> tuple[BoostedTrees, float]:
+def fit_selector(proposed: DataFrame, most_each: int = 4_000, precision: float = 0.98) -> tuple[BoostedTrees, float]:
     """Trees that tell valid from invalid candidates, and the threshold to select at.
 
-    They learn from the first ``most_each`` well-defined candidates of at most
-    ``most_documents`` documents, those with the smallest hash of their id. On
-    the half of them that is held out, the threshold is the lowest at which the
-    selected candidates reach ``precision``; if none does, nothing is selected.
+    ``proposed`` comes from ``propose``. The trees learn from half of the
+    documents: from all their well-defined candidates, or where a kind has more
+    than ``most_each`` valid or invalid ones, from about so many, drawn by hash.
+    All candidates of the other half count for the threshold: the lowest of their
+    scores at which the selected ones reach ``precision``. If none does, nothing is
+    selected.
     """
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
-    one_each = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    known = F.filter("candidates", lambda c: c["kind"].isin(*BASE_KINDS))
-    some = propose(one_each).select("doc_id", F.explode(F.slice(known, 1, most_each)).alias("c"))
-    rows = some.select(_features(F.col("c")), _valid(F.col("c")).cast("int"), F.crc32(F.col("doc_id").cast("string")) % 2)
-    seen = np.array([(*x, y, part) for x, y, part in rows.collect()], float).reshape(-1, 13)
-    x, y, learn = seen[:, :11], seen[:, 11], seen[:, 12] == 0
-    model = fit_boosted_trees(x[learn], y[learn], trees=12, depth=3, rate=0.4)
-    score, right = model.probability(x[~learn]), y[~learn]
-    order = np.argsort(-score)
-    reached = np.flatnonzero(right[order].cumsum() >= precision * np.arange(1, len(order) + 1))
-    return model, float(score[order[reached[-1]]]) if len(reached) else 2.0
+    known = F.explode(F.filter("candidates", lambda c: c["kind"].isin(*BASE_KINDS)))
+    learns = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    judged = proposed.select("doc_id", learns.alias("learns"), known.alias("c")).select(
+        "learns",
+        "c.kind",
+        _valid(F.col("c")).alias("valid"),
+        _features(F.col("c")).alias("x"),
+        F.xxhash64("doc_id", "c").alias("draw"),
+    )
+
+    learnt = judged.where("learns")
+    sizes = learnt.groupBy("kind", "valid").agg(F.approx_count_distinct("draw").alias("size"))
+    place = F.pmod("draw", F.lit(2**32)) / 2**32
+    drawn = learnt.join(F.broadcast(sizes), ["kind", "valid"]).where(place * F.col("size") < most_each)
+    rows = sorted(drawn.select("draw", "valid", "x").distinct().collect())
+    x = np.array([row["x"] for row in rows], float).reshape(-1, 11)
+    model = fit_boosted_trees(x, np.array([row["valid"] for row in rows], float), trees=12, depth=3, rate=0.4)
+
+    score = F.floor(model.probability_column(F.col("x")) * _SCORES).alias("score")
+    counts = judged.where("NOT learns").groupBy(score).agg(F.count_if("valid").alias("right"), F.count("*").alias("all"))
+    threshold, right, total = 2.0, 0, 0
+    for row in sorted(counts.collect(), reverse=True):
+        right, total = right + row["right"], total + row["all"]
+        if right >= precision * total:
+            threshold = row["score"] / _SCORES
+    return model, threshold
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,8 +173,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     They are in order of their start, then of the kinds. A null or empty text has
     none; repeated rows are repeated and other columns are left behind.
     """
-    rows = tables.id_and_text(docs, id_col, text_col)
-    model, threshold = fit_selector(rows)
+    proposed = cut_lineage(propose(tables.id_and_text(docs, id_col, text_col)))
+    model, threshold = fit_selector(proposed)
 
     def selected(c: Column) -> Column:
         return F.when(c["kind"].isin(*BASE_KINDS), _valid(c)).otherwise(
@@ -175,7 +191,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.sort_array(keyed),
         lambda s: F.struct(F.element_at(position, s["n"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
-    return propose(rows).select("doc_id", found.alias("found"))
+    return proposed.select("doc_id", found.alias("found"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
