@@ -6,6 +6,9 @@ documents show how many good ones a cutoff would reject. For every stratum
 binomial bound on the rate of such false rejections stays within the allowance.
 The bounds hold for all strata, rules and cutoffs together. A stratum with too
 few labels for any guarantee gets no cutoff, so nothing is rejected there.
+
+Repeated words have a fixed limit for all documents and so no rule here: it
+would take a share of the allowance from the others.
 """
 
 from __future__ import annotations
@@ -28,7 +31,6 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 RULES = {
     "symbols": (("n_symbols", "word_chars"), (0.5, 0.3, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)),
     "duplicate_lines": (("n_dup_lines", "n_lines"), (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3)),
-    "repeated_words": (("n_repeat_words", "n_words"), (0.9, 0.7, 0.5, 0.4, 0.3, 0.2)),
 }
 
 
