@@ -33,8 +33,8 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tables.tokenizer_file("byte_bpe_50k.json"))
+    """Place the documents, with their token ids, in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, tables.tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
