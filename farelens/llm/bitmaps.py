@@ -7,7 +7,7 @@ large the table is, so tasks can always receive the whole bitmap.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,10 @@ class Bitmap:
     def __init__(self, words: np.ndarray):
         self.words = words
 
+    @cached_property
+    def bytes(self) -> bytes:
+        return self.words.astype("<u8").tobytes()
+
     @classmethod
     def of(cls, rows: DataFrame, key: Column) -> Bitmap:
         """The bitmap of a column of hashes. At most 2**20 rows of 64 bits reach the driver."""
@@ -52,3 +56,8 @@ class Bitmap:
     def has(self, keys: np.ndarray) -> np.ndarray:
         place = keys & np.uint64(2**_BITS - 1)
         return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    def has_one(self, key: int) -> bool:
+        """The same for a single key, as a plain number."""
+        place = key & (2**_BITS - 1)
+        return bool(self.bytes[place >> 3] >> (place & 7) & 1)

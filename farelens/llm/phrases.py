@@ -29,58 +29,62 @@ from farelens.llm import tables
 from farelens.llm.bitmaps import Bitmap, joined_key, joined_key_column
 from farelens.runtime import cut_lineage
 
-_BREAKS = bytes(10 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
+_BREAK = b"\xff"  # occurs in no UTF-8 text
+_BREAKS = bytes(255 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 _AT_ONCE = 1_000_000  # words held in memory, unless one stretch without a break has more
 _BLOCK = 4_000_000  # bytes of a text split into words at once
 _MOST_KEPT = 500_000  # words whose hashes a worker remembers
 _LONGEST = 4
-
-# By length of the phrase: which parts of it (first word, number of words) must be known to be frequent.
-_FREQUENT_PARTS = {2: [(0, 1), (1, 1)], 3: [(1, 2)], 4: [(2, 2)]}
+_ROWS_EACH = 200_000  # phrases that a task reads
 
 
 def _blocks(text: bytes) -> Iterator[bytes]:
-    """The text in lower case with all breaks as new lines, cut at some of them if it is very long."""
+    """The text in lower case with all breaks as one byte, cut at some of them if it is very long."""
     text, start = text.lower().translate(_BREAKS), 0
-    while len(text) - start > _BLOCK and (end := text.find(b"\n", start + _BLOCK)) >= 0:
+    while len(text) - start > _BLOCK and (end := text.find(_BREAK, start + _BLOCK)) >= 0:
         yield text[start:end]
         start = end
     yield text[start:]
 
 
+def _seed(lang: str) -> int:
+    return xxhash.xxh3_64_intdigest(lang.encode())
+
+
 class _WordHashes(dict):
-    """Word -> its hash within one language."""
+    """Word -> its hash within one language, or 0 for breaks and for words that are not frequent."""
 
-    def __init__(self, lang: str):
-        super().__init__()
-        self.seed = xxhash.xxh3_64_intdigest(lang.encode())
+    def __init__(self, lang: str, frequent: Bitmap):
+        super().__init__({_BREAK: 0})
+        self.seed, self.frequent = _seed(lang), frequent
 
     def __missing__(self, word: bytes) -> int:
         found = xxhash.xxh3_64_intdigest(word, self.seed)
+        if not self.frequent.has_one(found):
+            return 0
         if len(self) < _MOST_KEPT:
             self[word] = found
         return found
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of many words in order, and how many words their stretch still has from each on."""
+def _portions(batches: Iterator[pa.RecordBatch], frequent: Bitmap) -> Iterator[np.ndarray]:
+    """Hashes of many words in order, with a 0 wherever no phrase can continue."""
     hashes: dict[str, _WordHashes] = {}
     found, size = [], 0
     for batch in batches:
         for lang, text in zip(*map(batch.column, ("lang", "text"))):
-            known = hashes.setdefault(lang.as_py(), _WordHashes(lang.as_py()))
+            lang = lang.as_py()
+            known = hashes.get(lang) or hashes.setdefault(lang, _WordHashes(lang, frequent))
             for block in _blocks(text.as_py().encode()):
-                stretches = [stretch.split() for stretch in block.split(b"\n")]
-                lengths = np.fromiter(map(len, stretches), np.int64, len(stretches))
-                total = int(lengths.sum())
-                words = np.fromiter(map(known.__getitem__, chain.from_iterable(stretches)), np.uint64, total)
-                found.append((words, np.repeat(lengths.cumsum(), lengths) - np.arange(total)))
-                size += total
+                words = block.replace(_BREAK, b" \xff ").split()
+                words.append(_BREAK)
+                found.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+                size += len(words)
                 if size >= _AT_ONCE:
-                    yield tuple(map(np.concatenate, zip(*found)))
+                    yield np.concatenate(found)
                     found, size = [], 0
     if size:
-        yield tuple(map(np.concatenate, zip(*found)))
+        yield np.concatenate(found)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
             for lang, words in found.items():
-                seed = _WordHashes(lang).seed
+                seed = _seed(lang)
                 keys = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -106,7 +110,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             for lang, text in zip(*map(batch.column, ("lang", "text"))):
                 words = found.setdefault(lang.as_py(), Counter())
                 for block in _blocks(text.as_py().encode()):
-                    words.update(block.split())
+                    words.update(block.replace(_BREAK, b" ").split())
             if sum(map(len, found.values())) >= _AT_ONCE:
                 yield from rows(found)
                 found = {}
@@ -118,30 +122,39 @@ def count_words(texts: DataFrame) -> DataFrame:
     )
 
 
-def _count_phrases(texts: DataFrame, tests: dict[int, list[tuple[int, int, Bitmap]]], least: int) -> DataFrame:
-    """Phrases that occur ``least`` times, ``words``, and how often they do, ``a``.
+def _count_phrases(
+    texts: DataFrame, frequent: Bitmap, tests: dict[int, list[tuple[int, int, Bitmap]]], least: int
+) -> DataFrame:
+    """Phrases of frequent words that occur ``least`` times, ``words``, and how often they do, ``a``.
 
-    ``tests`` gives for each length to count which parts of a phrase must be in
-    which bitmap.
+    ``tests`` has the lengths to count, and for each which parts of a phrase
+    (first word, number of words) must be in which bitmap.
     """
+    places = [f"w{i}" for i in range(max(tests))]
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, room in _portions(batches):
+        for hashes in _portions(batches, frequent):
+            stops = np.flatnonzero(hashes == 0)
+            room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(hashes))
             for size, parts in tests.items():
                 at = np.flatnonzero(room >= size)
                 for first, length, known in parts:
                     at = at[known.has(joined_key([hashes[at + first + i] for i in range(length)]))]
-                if not len(at):
-                    continue
-                words = np.stack([hashes[at + i] for i in range(size)])
-                words = words[:, np.argsort(joined_key(list(words)))]
-                new = np.flatnonzero(np.append(True, (words[:, 1:] != words[:, :-1]).any(axis=0)))
-                flat = pa.array(words[:, new].T.ravel().view(np.int64))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, size), pa.int32()), flat)
-                yield pa.RecordBatch.from_arrays([lists, pa.array(np.diff(new, append=len(at)))], ["words", "a"])
+                words = [hashes[at + i] for i in range(size)]
+                order = np.argsort(joined_key(words))
+                words = [w[order] for w in words]
+                new = np.ones(len(at), bool)
+                new[1:] = np.any([w[1:] != w[:-1] for w in words], axis=0)
+                new = np.flatnonzero(new)
+                none = np.zeros(len(new), np.int64)
+                columns = [*(w[new].view(np.int64) for w in words), *[none] * (len(places) - size)]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(np.diff(new, append=len(at)))], [*places, "a"]
+                )
 
-    counted = texts.mapInArrow(counts, "words array<long>, a long")
-    return counted.groupBy("words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    counted = texts.mapInArrow(counts, ", ".join(f"{c} long" for c in (*places, "a")))
+    counted = counted.groupBy(places).agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    return counted.select(F.array_remove(F.array(places), 0).alias("words"), "a")
 
 
 def _key(words: Column, size: int) -> Column:
@@ -155,19 +168,16 @@ def _part(first: int, length: Column | int) -> Column:
 def _scored(phrases: DataFrame, counted: DataFrame) -> DataFrame:
     """``phrases`` (``words, a``) with their language, first word's count and weakest cut: ``l, r, score``.
 
-    ``counted`` has the counts of all their parts.
+    ``counted`` has the counts of all their parts, and the language of the words.
     """
-    known = counted.select("words", "a")
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
     cuts = cuts.withColumns({"left": _part(1, F.col("k")), "right": F.slice("words", F.col("k") + 1, F.size("words"))})
-    cuts = tables.join_hot_keys(cuts, known.toDF("left", "l"), "left")
-    cuts = tables.join_hot_keys(cuts, known.toDF("right", "r"), "right")
+    cuts = tables.join_hot_keys(cuts, counted.select(F.col("words").alias("left"), "lang", F.col("a").alias("l")), "left")
+    cuts = tables.join_hot_keys(cuts, counted.select(F.col("words").alias("right"), F.col("a").alias("r")), "right")
     score = F.expr("cast((2000000 * cast(a AS decimal(20,0))) div (l + r) AS long)")
     weakest = F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("weakest")
     first = F.max(F.when(F.col("k") == 1, F.col("l"))).alias("first")
-    scored = cuts.groupBy("words", "a").agg(weakest, first)
-    langs = counted.where("lang IS NOT NULL").select("lang", _part(1, 1).alias("start"))
-    scored = tables.join_hot_keys(scored.withColumn("start", _part(1, 1)), langs, "start")
+    scored = cuts.groupBy("words", "a").agg(F.max("lang").alias("lang"), weakest, first)
     return scored.select("lang", "words", "a", "first", "weakest.l", "weakest.r", "weakest.score")
 
 
@@ -180,36 +190,48 @@ def _surviving(phrases: DataFrame, absorbed: float) -> DataFrame:
     return phrases.join(most, "words", "left").where(lasts).drop("longer")
 
 
-def _last_score(phrases: DataFrame, top: int) -> DataFrame:
-    """The score of each language's phrase in place ``top``, or 0 if it has fewer."""
+def _last_scores(phrases: DataFrame, **places: int) -> DataFrame:
+    """For each language and each of ``places`` the score of the phrase there, or 0 if it has fewer."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score")))
-    first = phrases.select("lang", "score", place.alias("place")).where(F.col("place") <= top)
-    last = F.max(F.when(F.col("place") == top, F.col("score")))
-    return first.groupBy("lang").agg(F.coalesce(last, F.lit(0)).alias("last"))
+    first = phrases.select("lang", "score", place.alias("place")).where(F.col("place") <= max(places.values()))
+    last = {name: F.max(F.when(F.col("place") == n, F.col("score"))) for name, n in places.items()}
+    return first.groupBy("lang").agg(*(F.coalesce(score, F.lit(0)).alias(name) for name, score in last.items()))
 
 
-def _to_grow(phrases: DataFrame, grown: DataFrame, top: int, least: int, absorbed: float) -> DataFrame:
-    """``words`` of the phrases whose longer ones must be known to settle the first ``top`` places."""
-    judged = phrases.join(F.broadcast(_last_score(_surviving(phrases, absorbed), top)), "lang")
-    judged = cut_lineage(judged.where(F.size("words") < _LONGEST))
+def _to_grow(
+    phrases: DataFrame, grown: DataFrame, top: int, ahead: int, least: int, absorbed: float
+) -> DataFrame:
+    """``words`` of the phrases whose longer ones must be known to settle the first ``ahead`` places.
+
+    ``due`` tells those that already the first ``top`` places need.
+    """
+    last = _last_scores(_surviving(phrases, absorbed), top=top, ahead=ahead)
+    judged = phrases.where(F.size("words") < _LONGEST).join(F.broadcast(last), "lang")
 
     # Longer phrases that begin with this one could reach the score.
-    bound = F.expr("(2000000 * cast(a AS decimal(20,0))) div (first + a)")
-    promising = judged.where(bound >= F.col("last")).select("words")
+    judged = judged.withColumn("bound", F.expr("(2000000 * cast(a AS decimal(20,0))) div (first + a)"))
+    promising = judged.where("bound >= ahead").select("words", F.expr("bound >= top").alias("due"))
 
     # A phrase of enough score could be absorbed by one that begins a word earlier. That one is found by
     # growing its own beginning, which ends where the phrase's own beginning does.
-    enough = F.greatest(F.lit(least), F.ceil(F.col("a") * round(100 * absorbed) / 100) - 1)
+    enough = F.greatest(F.lit(least), F.ceil(F.col("a") * round(100 * absorbed) / 100) - 1).alias("enough")
     begins = F.explode(F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda n: F.slice("words", 1, n)))
-    needs = judged.where("score >= last").select(begins.alias("end"), enough.alias("enough"))
-    needs = needs.groupBy("end").agg(F.min("enough").alias("enough"))
+    needs = judged.where("score >= ahead").select(begins.alias("end"), enough, F.expr("score >= top").alias("due"))
+    needs = needs.groupBy("end").agg(F.min("enough").alias("enough"), F.expr("min(enough) FILTER (WHERE due)").alias("now"))
     ends = judged.select("words", "a", F.slice("words", 2, F.size("words")).alias("end"))
-    absorbing = tables.join_hot_keys(ends, needs, "end").where("a >= enough").select("words")
+    absorbing = tables.join_hot_keys(ends, needs, "end").where("a >= enough").select("words", F.expr("a >= now"))
 
-    wanted = promising.union(absorbing)
     # To score four words, the last three must be counted, too.
-    tails = wanted.where(F.size("words") == 3).select(_part(2, 2).alias("words"))
-    return wanted.union(tails).distinct().join(grown, "words", "left_anti")
+    wanted = promising.union(absorbing)
+    tails = F.when(F.size("words") == 3, F.array("words", _part(2, 2))).otherwise(F.array("words"))
+    wanted = wanted.select(F.explode(tails).alias("words"), "due").groupBy("words")
+    return wanted.agg(F.expr("coalesce(bool_or(due), false)").alias("due")).join(grown, "words", "left_anti")
+
+
+def _few_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` written once, and read in as many parts as their number needs."""
+    written = cut_lineage(rows)
+    return written.coalesce(1 + written.count() // _ROWS_EACH)
 
 
 def find_phrases(
@@ -235,35 +257,34 @@ def find_phrases(
         F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
     )
     vocabulary = cut_lineage(count_words(texts))
-    words = vocabulary.where(F.col("a") >= least)
-    frequent = {1: Bitmap.of(words, _key(F.col("words"), 1))}
-
-    def parts(size: int) -> list[tuple[int, int, Bitmap]]:
-        return [(first, length, frequent[length]) for first, length in _FREQUENT_PARTS[size]]
-
-    pairs = _count_phrases(texts, {2: parts(2)}, least)
-    phrases = cut_lineage(_scored(cut_lineage(pairs), words))
-    frequent[2] = Bitmap.of(phrases, _key(F.col("words"), 2))
+    words = vocabulary.where(F.col("a") >= least).select("lang", "words", "a", "word")
+    frequent = Bitmap.of(words, _key(F.col("words"), 1))
+    pairs = _few_parts(_count_phrases(texts, frequent, {2: []}, least))
+    phrases = _few_parts(_scored(pairs, words))
+    frequent_pairs = Bitmap.of(phrases, _key(F.col("words"), 2))
     grown = phrases.select("words").limit(0)
 
     ahead = 2 * top  # each round looks further ahead than the one before, so few are needed
-    while not _to_grow(phrases, grown, top, least, absorbed).isEmpty():
-        growing = cut_lineage(_to_grow(phrases, grown, ahead, least, absorbed))
+    while True:
+        growing = _few_parts(_to_grow(phrases, grown, top, ahead, least, absorbed))
+        if growing.where("due").isEmpty():
+            break
+        growing = growing.select("words")
         tests = {}
         for size in (2, 3):
             starts = growing.where(F.size("words") == size)
             if not starts.isEmpty():
-                tests[size + 1] = [(0, size, Bitmap.of(starts, _key(F.col("words"), size))), *parts(size + 1)]
-        found = _count_phrases(texts, tests, least).withColumn("start", _part(1, F.size("words") - 1))
-        found = cut_lineage(found.join(growing.toDF("start"), "start", "left_semi").drop("start"))
-        counted = words.select("lang", "words", "a").union(phrases.select(F.lit(None), "words", "a"))
-        counted = counted.union(found.select(F.lit(None), "words", "a"))
-        phrases = cut_lineage(phrases.union(_scored(found, counted)))
-        grown = cut_lineage(grown.union(growing))
+                begins = Bitmap.of(starts, _key(F.col("words"), size))
+                tests[size + 1] = [(0, size, begins), (size - 1, 2, frequent_pairs)]
+        found = _count_phrases(texts, frequent, tests, least).withColumn("start", _part(1, F.size("words") - 1))
+        found = _few_parts(found.join(growing.toDF("start"), "start", "left_semi").drop("start"))
+        counted = words.select("lang", "words", "a").union(phrases.select("words", "a").union(found).select(F.lit(None), "words", "a"))
+        phrases = phrases.union(_few_parts(_scored(found, counted)))
+        grown = grown.union(growing)
         ahead *= 2
 
-    last = _last_score(_surviving(phrases, absorbed), top)
-    best = _surviving(phrases, absorbed).join(F.broadcast(last), "lang").where("score >= last")
+    surviving = _surviving(phrases, absorbed)
+    best = surviving.join(F.broadcast(_last_scores(surviving, last=top)), "lang").where("score >= last")
     named = best.select("*", F.posexplode("words").alias("at", "hash")).withColumn("one", F.array("hash"))
     named = named.join(words.select(F.col("words").alias("one"), "word"), "one")
     text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ")

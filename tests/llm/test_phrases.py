@@ -59,8 +59,8 @@ def test_phrases_equal_full_counts(spark, texts, top, least):
 def test_long_texts_are_read_in_blocks(spark, texts, monkeypatch):
     monkeypatch.setattr(phrases, "_BLOCK", 50)
     text = "\n".join(text or "" for _, text in texts)
-    assert sum((b.split() for b in phrases._blocks(text.encode())), []) == re.sub("[.,!?]", " ", text).lower().encode().split()
-    assert len(list(phrases._blocks(text.encode()))) > 100
+    blocks = list(phrases._blocks(text.encode()))
+    assert len(blocks) > 100 and b"".join(blocks) == re.sub("[\n.,!?]", "\udcff", text).lower().encode(errors="surrogateescape")
 
 
 def test_no_documents(spark, texts):
