@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from farelens.llm import tables
 from farelens.llm.bpe import byte_letters
-from farelens.runtime import cut_lineage
+from farelens.runtime import run_dir
 
 # Unicode white space, as the vocabulary's split pattern understands it.
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Each match is one or more whole words of that pattern, so it encodes the same alone.
 _SEGMENT = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]")
 _LONGEST_KEPT = 64
+_IDS_AT_ONCE = 500_000
 _SEPARATOR = bytes(4)  # id 0 ends every document
 
 
@@ -45,7 +46,7 @@ _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 class SegmentEncoder(dict):
     """Text segment -> its ids as packed 32-bit integers, remembered up to ``most_kept`` segments."""
 
-    def __init__(self, vocabulary: bytes, most_kept: int = 600_000):
+    def __init__(self, vocabulary: bytes, most_kept: int = 300_000):
         super().__init__()
         described = json.loads(vocabulary)
         model, byte = described["model"], {letter: b for b, letter in byte_letters().items()}
@@ -88,30 +89,42 @@ def cut_points(tokens: int, capacity: int) -> list[int]:
 def tokenised_pieces(
     docs: DataFrame, vocabulary: bytes, capacity: int, id_col: str, text_col: str, keep_ids: bool
 ) -> DataFrame:
-    """One row per piece: ``doc_id, piece, start, length, ids_crc32`` and, if wanted, ``ids``."""
+    """One row per piece: ``doc_id, piece, start, length, ids_crc32`` and, if wanted, ``ids``.
+
+    Tasks send ids on whenever they have about ``_IDS_AT_ONCE``, so besides one
+    text and its ids they hold little.
+    """
     rows = tables.id_and_text(docs, id_col, text_col)
 
+    def table(out: list[tuple], batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, piece, start, length, crc, part = zip(*out) if out else [()] * 6
+        columns = [
+            batch.column("doc_id").take(pa.array(row, pa.int64())),
+            pa.array(piece, pa.int32()),
+            pa.array(start, pa.int64()),
+            pa.array(length, pa.int64()),
+            pa.array(crc, pa.int64()),
+            *([pa.array(part, pa.binary())] if keep_ids else []),
+        ]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
+        return pa.RecordBatch.from_arrays(columns, names)
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary).ids
         for batch in batches:
             out: list[tuple] = []
+            held = 0
             for row, text in enumerate(batch.column("text")):
                 ids = encode(text.as_py()) + _SEPARATOR
                 cuts = cut_points(len(ids) // 4, capacity)
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                     part = ids[4 * start : 4 * end]
                     out.append((row, piece, start, end - start, zlib.crc32(part), part if keep_ids else None))
-            row, piece, start, length, crc, part = zip(*out) if out else [()] * 6
-            columns = [
-                batch.column("doc_id").take(pa.array(row, pa.int64())),
-                pa.array(piece, pa.int32()),
-                pa.array(start, pa.int64()),
-                pa.array(length, pa.int64()),
-                pa.array(crc, pa.int64()),
-                *([pa.array(part, pa.binary())] if keep_ids else []),
-            ]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
-            yield pa.RecordBatch.from_arrays(columns, names)
+                    held += end - start
+                    if held >= _IDS_AT_ONCE:
+                        yield table(out, batch)
+                        out, held = [], 0
+            yield table(out, batch)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
@@ -233,13 +246,21 @@ def pack_documents(
     A null or empty text is a document of one token. Repeated rows are packed as
     often as they occur; other columns are left behind.
     """
-    pieces = cut_lineage(tokenised_pieces(docs, vocabulary, capacity, id_col, text_col, keep_ids))
+    spark = docs.sparkSession
+    folder = f"{run_dir(spark, 'packing')}/pieces"
+    tokenised = tokenised_pieces(docs, vocabulary, capacity, id_col, text_col, keep_ids)
+    tokenised.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    pieces = stored.drop("ids")  # the ids stay behind until every piece has its place
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     if not counts:
-        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+        return stored.drop("row").withColumns({c: F.lit(0).cast("long") for c in ("sequence_id", "offset")})
     numbered = _numbered(pieces, counts, rows_per_task)
     place = _looked_up(F.col("length"), F.col("number"), packing_plan(counts, capacity))
-    return numbered.withColumn("place", place).select(*pieces.columns, "place.*")
+    placed = numbered.withColumn("place", place).select(*pieces.columns, "place.*")
+    if keep_ids:
+        placed = placed.join(stored.select("row", "ids"), "row")
+    return placed.select(*tokenised.columns, "sequence_id", "offset")
 
 
 def assembled_sequences(packed: DataFrame) -> DataFrame:

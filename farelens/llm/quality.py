@@ -6,6 +6,8 @@ words and lines. A document's id, language and source take no part.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,17 +33,17 @@ _BYTE_KINDS = (
 _IN_KIND = np.array([[b in kind for kind in _BYTE_KINDS] for b in range(256)], float)
 
 
-def document_statistics(texts: list[str | None]) -> np.ndarray:
+def document_statistics(texts: Iterable[str | None]) -> np.ndarray:
     """One row of statistics per text; a null or empty text has zeros only."""
-    counts = np.zeros((len(texts), 256))
-    more = np.zeros((len(texts), 7))
-    for row, text in enumerate(texts):
+    rows = []
+    for text in texts:
         data = (text or "").encode()
-        counts[row] = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
+        counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
         words, lines = data.split(), [line for line in data.split(b"\n") if line.strip()]
+        more = (0.0,) * 7
         if words:
             letters, different = sum(map(len, words)), set(words)
-            more[row] = (
+            more = (
                 np.log(len(data)),
                 letters / len(words),
                 len(different) / len(words),
@@ -50,14 +52,19 @@ def document_statistics(texts: list[str | None]) -> np.ndarray:
                 len(set(lines)) / len(lines),
                 sum(not w[-1:].isalnum() for w in different) / len(different),
             )
-    shares = counts @ _IN_KIND / np.maximum(counts.sum(1, keepdims=True), 1)
-    return np.hstack([shares, more])
+        rows.append([*(counts @ _IN_KIND / max(len(data), 1)), *more])
+    return np.array(rows, float).reshape(len(rows), len(_BYTE_KINDS) + 7)
+
+
+def _one_by_one(texts: pa.Array) -> Iterator[str | None]:
+    """The texts of a batch, only one of which is held as a string at a time."""
+    return (text.as_py() for text in texts)
 
 
 def _statistics_column(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def described(texts: pa.Array) -> pa.Array:
-        return pa.array(document_statistics(texts.to_pylist()).tolist(), pa.list_(pa.float64()))
+        return pa.array(document_statistics(_one_by_one(texts)).tolist(), pa.list_(pa.float64()))
 
     return described(text)
 
@@ -100,7 +107,7 @@ def quality_score(text: Column, model: BoostedTrees) -> Column:
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probability(document_statistics(texts.to_pylist())))
+        return pa.array(model.probability(document_statistics(_one_by_one(texts))))
 
     return scored(text)
 
@@ -123,7 +130,11 @@ def score_quality(
 def keep_good_documents(
     docs: DataFrame, labels: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score ``least`` or more."""
+    """The rows of ``docs``, with all their columns, that score ``least`` or more.
+
+    A null text is scored as an empty one. Repeated rows are kept or dropped
+    together. Without any label every score is 0.5.
+    """
     model = fit_quality_model(docs, labels, id_col, text_col)
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     return docs.where(quality_score(text, model) >= least)
