@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -85,6 +86,8 @@ class StreamingMerger:
 
     def merged(self, ids: list[int]) -> list[int]:
         """``ids`` after all merges: the first in the list is made first, from the left."""
+        if len(ids) > _LONGEST_KEPT:
+            return self._merged_by_heap(ids)
         pair, none = self.pairs.get, self.none
         become = [pair(a * none + b, none) for a, b in zip(ids, ids[1:])]
         while become and (best := min(become)) < none:
@@ -97,6 +100,31 @@ class StreamingMerger:
                 become[i] = pair(best * none + ids[i + 1], none)
         return ids
 
+    def _merged_by_heap(self, ids: list[int]) -> list[int]:
+        """The same for long stretches: the next merge comes from a heap, and neighbours are linked."""
+        pair, none, size = self.pairs.get, self.none, len(ids)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        waiting = [
+            (become, at, a, b)
+            for at, (a, b) in enumerate(zip(ids, ids[1:]))
+            if (become := pair(a * none + b, none)) < none
+        ]
+        heapify(waiting)
+        while waiting:
+            become, at, a, b = heappop(waiting)
+            right = after[at]
+            if ids[at] != a or right == size or ids[right] != b:
+                continue  # one of the two has merged otherwise since
+            ids[at], ids[right] = become, -1
+            after[at] = beyond = after[right]
+            if beyond < size:
+                before[beyond] = at
+                if (then := pair(become * none + ids[beyond], none)) < none:
+                    heappush(waiting, (then, at, become, ids[beyond]))
+            if (back := before[at]) >= 0 and (then := pair(ids[back] * none + become, none)) < none:
+                heappush(waiting, (then, back, ids[back], become))
+        return [i for i in ids if i >= 0]
+
     def tokens(self, word: str) -> Iterator[int]:
         """The ids of a word, read in blocks and emitted as they become final."""
         block = 4 * self.lookahead + 128
@@ -257,6 +285,7 @@ def encode_documents(
 ) -> DataFrame:
     """``doc_id`` and ``ids`` (packed little-endian 32-bit integers) of every row.
 
+    Repeated rows are encoded as often as they occur and a null id stays null.
     Other columns are left behind; a null or empty text has no ids.
     """
     return tables.id_and_text(docs, id_col, text_col).select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
