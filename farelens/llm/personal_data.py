@@ -86,6 +86,38 @@ def _features(candidate: Column) -> Column:
     )
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sums of the first one, two, three and so on of an array of integers.
+
+    SQL extends an array by copying it. So the array is summed in blocks of the
+    square root of its length, which are then put together: 100,000 numbers cost
+    about as many copies as 5,000 would otherwise.
+    """
+    none = F.array().cast("array<int>")
+
+    def extended(done: Column, n: Column) -> Column:
+        total = done["total"] + n
+        return F.struct(total.alias("total"), F.concat(done["sums"], F.array(total)).alias("sums"))
+
+    def within(block: Column) -> Column:
+        return F.aggregate(block, F.struct(F.lit(0).alias("total"), none.alias("sums")), extended)["sums"]
+
+    def joined(done: Column, block: Column) -> Column:
+        moved = F.transform(block, lambda s: s + done["total"])
+        return F.struct(F.element_at(moved, -1).alias("total"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    def summed(numbers: Column) -> Column:
+        size = F.size(numbers)
+        each = F.ceil(F.sqrt(size)).cast("int")
+        starts = F.when(size > 0, F.sequence(F.lit(1), size, F.greatest(each, F.lit(1))))
+        blocks = F.transform(starts, lambda start: within(F.slice(numbers, start, each)))
+        begin = F.struct(F.lit(0).alias("total"), F.array().cast("array<array<int>>").alias("blocks"))
+        return F.when(size > 0, F.flatten(F.aggregate(blocks, begin, joined)["blocks"])).otherwise(none)
+
+    # As an argument of a lambda the numbers are computed once, not for every block.
+    return F.transform(F.array(numbers), summed)[0]
+
+
 def propose(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the spans of all generators in ``candidates``, instead of the text.
 
@@ -108,23 +140,22 @@ def propose(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.col(f"{kind}_matches").alias("match"), gaps.alias("gap"), F.slice(gaps, 2, F.size(gaps)).alias("next")
         )
 
-        def add(done: Column, part: Column) -> Column:
-            start = done["at"] + F.char_length(part["gap"])
-            end = start + F.char_length(part["match"])
-            one = F.struct(
+        matched = F.filter(parts, lambda part: part["match"].isNotNull())
+        lengths = F.transform(matched, lambda part: F.char_length(part["gap"]) + F.char_length(part["match"]))
+        placed = F.arrays_zip(matched.alias("part"), running_sums(lengths).alias("end"))
+
+        def candidate(placed: Column) -> Column:
+            part, end = placed["part"], placed["end"]
+            return F.struct(
                 F.lit(kind).alias("kind"),
-                start.alias("start"),
+                (end - F.char_length(part["match"])).alias("start"),
                 end.alias("end"),
                 part["match"].alias("match"),
                 F.right(part["gap"], F.lit(_CONTEXT)).alias("before"),
                 F.left(part["next"], F.lit(_CONTEXT)).alias("after"),
             )
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(one)).alias("found"))
 
-        none = F.array().cast(f"array<{_CANDIDATE}>")
-        begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-        matched = F.filter(parts, lambda part: part["match"].isNotNull())
-        return F.coalesce(F.aggregate(matched, begin, add)["found"], none)
+        return F.coalesce(F.transform(placed, candidate), F.array().cast(f"array<{_CANDIDATE}>"))
 
     return cut.select(*others, F.concat(*map(located, _GENERATORS)).alias("candidates"))
 
