@@ -35,8 +35,8 @@ def group_exact_copies(
     That is the one with the longest original text and, of those, the smallest
     id, which must be an integer. Returns ``doc_id, keep_id, group_size, kept,
     text_sha256``; other columns are left behind. Null and blank texts are alike.
-    A row without an id is counted, and kept only if no copy has an id. Rows
-    repeated with the same id are kept or dropped together.
+    A row without an id is counted, and kept only if no copy has an id. Copies
+    with the same id, or all without one, are marked alike.
     """
     rows = tables.id_and_text(docs, id_col, text_col)
     rows = rows.select("doc_id", F.char_length("text").alias("length"), without_blanks(F.col("text")).alias("content"))
@@ -62,10 +62,15 @@ def group_exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stand for their text, with all their columns."""
-    groups = group_exact_copies(docs, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """One row of ``docs`` for each different text, with all its columns.
+
+    It is the row that ``group_exact_copies`` names. Identical rows leave one,
+    and a text whose id also occurs with another text stays. A row without an id
+    stays only if its text occurs with no id at all.
+    """
+    named = group_exact_copies(docs, id_col, text_col).where("kept").select("doc_id", F.col("text_sha256").alias("key"))
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    return tables.rows_named(docs, id_col, text_col, F.sha2(without_blanks(text), 256), named.distinct())
 
 
 def document_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

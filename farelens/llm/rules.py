@@ -118,15 +118,18 @@ def controlled_cutoffs(
 
     With probability ``1 - risk`` all rules together reject at most a share
     ``most_false`` of the good documents in every stratum. All labelled good
-    documents count; only their number per stratum, rule and cutoff is gathered.
+    documents count, each id once; only their number per stratum, rule and cutoff
+    is gathered.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     above = [
-        F.count_if(_ratio(rule) > cutoff).alias(f"{rule}_{i}")
+        F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}")
         for rule, (_, cutoffs) in RULES.items()
         for i, cutoff in enumerate(cutoffs)
     ]
-    seen = cut_lineage(counted.join(good, "doc_id").groupBy(stratum).agg(F.count("*").alias("total"), *above))
+    # Repeated rows are no further evidence.
+    documents = counted.join(good, "doc_id").groupBy(stratum, "doc_id").agg(*(F.max(_ratio(rule)).alias(rule) for rule in RULES))
+    seen = cut_lineage(documents.groupBy(stratum).agg(F.count("*").alias("total"), *above))
     tests = seen.count() * len(above)
 
     @F.udf("struct<" + ",".join(f"{rule}:double" for rule in RULES) + ">")

@@ -1,11 +1,15 @@
 """Find near duplicates by the Hamming distance of SimHash fingerprints.
 
-Two fingerprints that differ in up to ``2r`` bits have a value in common that is
-at most ``r`` bits away from each. So every fingerprint is filed under all
-values in that small ball, enumerated segment by segment with the rest of the
-fingerprint exact, and fingerprints that meet under a value are compared in
-full. A value attracts at most as many fingerprints as its ball holds, so even
-thousands of near copies never meet in one large bucket.
+Fingerprints are cut into segments, and each segment has a table of them by its
+value. If two fingerprints differ in few bits, at least one segment differs in
+no more than its share of these. So each table is asked for all values in that
+small Hamming ball around a fingerprint's own segment, and every match is
+compared in full.
+
+Near copies by the thousand can crowd one value of a segment. The fingerprints
+around such a value are not compared in pairs. They are filed under all whole
+fingerprints half the distance away, where similar ones meet and any two are
+similar.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import tables
@@ -55,33 +59,62 @@ def fingerprint_column(text: Column, width: int = 3) -> Column:
     return marked(text)
 
 
-def _ball(radius: int, segments: int = 4) -> list[int]:
-    """Masks of up to ``radius`` bits, by segment of the first bit, as signed integers."""
-    size = 64 // segments
-    bits = [range(s * size, (s + 1) * size) for s in range(segments)]
-    masks = [0]
-    for segment in bits:
-        for first in segment:
-            for n in range(radius):
-                masks += [sum(1 << b for b in (first, *rest)) for rest in combinations(range(first + 1, 64), n)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def _ball(centre: str, radius: int, width: int) -> Column:
+    """A row for every value that differs from ``centre`` in up to ``radius`` of the lowest ``width`` bits."""
+    masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
+    signed = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in masks))
+    return F.explode(F.transform(signed, lambda mask: F.col(centre).bitwiseXOR(mask)))
 
 
-def similar_links(fingerprints: DataFrame, most_bits: int = 2) -> DataFrame:
-    """Links between distinct fingerprints that connect all within ``most_bits`` bits.
+def _similar(a: str, b: str, most_bits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= most_bits
+
+
+def _crowded_links(fingerprints: DataFrame, most_bits: int) -> DataFrame:
+    """Links that connect all similar fingerprints, however many are similar to one.
 
     Whatever meets under a value lies within ``most_bits`` of each other, so one
-    link each to the smallest fingerprint there connects them all.
+    link each to the smallest fingerprint there connects them all. An odd number
+    of bits is shared unevenly: the larger half is looked up, the smaller filed.
+    """
+    filed = fingerprints.select(_ball("fingerprint", most_bits // 2, 64).alias("value"), "fingerprint")
+    first = filed.groupBy("value").agg(F.min("fingerprint").alias("other"))
+    asked = fingerprints.select(_ball("fingerprint", most_bits - most_bits // 2, 64).alias("value"), "fingerprint")
+    return asked.join(first, "value").where("fingerprint != other").select("fingerprint", "other")
+
+
+def similar_links(fingerprints: DataFrame, most_bits: int = 2, segments: int = 2, crowd: int = 256) -> DataFrame:
+    """Links between distinct ``fingerprints`` that connect all within ``most_bits`` bits.
+
+    A value of a segment that more than ``crowd`` fingerprints share is handled
+    without comparing them in pairs.
     """
-    if most_bits % 2 or not 0 <= most_bits <= 4:
-        raise ValueError("most_bits must be 0, 2 or 4")
-    masks = F.array(*map(F.lit, _ball(most_bits // 2)))
-    filed = fingerprints.withColumn("mask", F.explode(masks)).select(
-        F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), "fingerprint"
-    )
-    meeting = filed.withColumn("first", F.min("fingerprint").over(Window.partitionBy("value")))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first")))
-    return meeting.where((F.col("fingerprint") > F.col("first")) & (distance <= most_bits)).select("fingerprint", "first")
+    width = 64 // segments
+    number = F.explode(F.sequence(F.lit(0), F.lit(segments - 1)))
+    value = F.expr(f"shiftrightunsigned(fingerprint, cast(segment * {width} AS int)) & {2**width - 1 if segments > 1 else -1}")
+    table = fingerprints.select(number.alias("segment"), "fingerprint").select("segment", value.alias("value"), "fingerprint")
+    sizes = table.groupBy("segment", "value").agg(F.count("*").alias("size"), F.min("fingerprint").alias("other"))
+    near = _ball("value", most_bits // segments, width).alias("value")
+    met = table.select("segment", near, "fingerprint").join(sizes, ["segment", "value"])
+    met = cut_lineage(met.where("size > 1 OR fingerprint != other"))
+
+    several = met.where((F.col("size") > 1) & (F.col("size") <= crowd)).drop("other", "size")
+    pairs = several.join(table.withColumnRenamed("fingerprint", "other"), ["segment", "value"])
+    pairs = met.where("size = 1").select("fingerprint", "other").union(pairs.select("fingerprint", "other"))
+    pairs = pairs.where((F.col("fingerprint") != F.col("other")) & _similar("fingerprint", "other", most_bits))
+    crowded = met.where(F.col("size") > crowd).select("fingerprint").distinct()
+    return pairs.union(_crowded_links(crowded, most_bits))
+
+
+def _grouped(docs: DataFrame, width: int, most_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, key, fingerprint`` and ``component`` of every row; the key is a hash of the text."""
+    rows = tables.id_and_text(docs, id_col, text_col)
+    marked = rows.select("doc_id", F.xxhash64("text").alias("key"), fingerprint_column(F.col("text"), width).alias("fingerprint"))
+    marked = cut_lineage(marked)
+    classes = marked.select("fingerprint").distinct()
+    components = connected_components(similar_links(classes, most_bits)).withColumnRenamed("node", "fingerprint")
+    grouped = classes.join(components, "fingerprint", "left")
+    return marked.join(grouped, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def group_near_duplicates(
@@ -94,28 +127,25 @@ def group_near_duplicates(
     alike. A null id belongs to its text's component, which is null if it has no
     other id. Repeated rows are repeated; other columns are left behind.
     """
-    rows = tables.id_and_text(docs, id_col, text_col)
-    marked = cut_lineage(rows.select("doc_id", fingerprint_column(F.col("text"), width).alias("fingerprint")))
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    components = connected_components(similar_links(classes.select("fingerprint"), most_bits))
-    grouped = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "least_id"
-    )
-    named = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    members = grouped.select("fingerprint", "component").join(named, "component").drop("component")
-    return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = _grouped(docs, width, most_bits, id_col, text_col)
+    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return tables.join_hot_keys(grouped, least, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = 3, most_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group, with all their columns.
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
 
-    Rows without an id are kept, since none can be named as their original.
+    It is the one with the smallest id. Identical rows leave one, and a text
+    stays if its id only occurs with texts of other groups. A row without an id
+    stays only if its whole group has none.
     """
-    groups = group_near_duplicates(docs, width, most_bits, id_col, text_col)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    grouped = _grouped(docs, width, most_bits, id_col, text_col)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    named = grouped.groupBy("component").agg(first).select("first.doc_id", "first.key")
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    return tables.rows_named(docs, id_col, text_col, F.xxhash64(text), named)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -44,6 +44,25 @@ def join_hot_keys(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     return rows.select("*", side).join(groups.select("*", side), [*keys, "key_side"]).drop("key_side")
 
 
+def rows_named(docs: DataFrame, id_col: str, text_col: str, key: Column, named: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each row of ``named``, which has ``doc_id`` and ``key``.
+
+    Both must agree, so another text with the same id is another row; null ids
+    agree. If several rows do, the one with the longest text stays. The rows keep
+    all their columns.
+    """
+    # Without nulls in its keys, the join leaves equal rows where the window needs them.
+    def keys(of: Column, key: Column) -> list[Column]:
+        return [F.coalesce(of.cast("string"), F.lit("")).alias("id"), of.isNull().alias("no_id"), key.alias("row_key")]
+
+    same = ["id", "no_id", "row_key"]
+    rows = docs.select(F.struct("*").alias("row"), *keys(docs[id_col], key))
+    text = F.col("row").getField(text_col)
+    first = Window.partitionBy(same).orderBy(F.desc(F.char_length(text)), text)
+    found = rows.join(named.select(keys(named["doc_id"], named["key"])), same).withColumn("place", F.row_number().over(first))
+    return found.where("place = 1").select("row.*")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The content of a vocabulary file, read once on the driver.
 

@@ -210,9 +210,10 @@ def compress_vectors(
         vectors[id_col].alias("vec_id"), vectors[label_col].alias("label"), vectors[vector_col].alias("vector")
     ).where(_usable(F.col("vector")))
     first = kept.orderBy(F.asc_nulls_last("vec_id"), "vector").select("vector").limit(entries).toArrow()["vector"]
-    width = len(first[0]) if len(first) else parts
-    if width % parts or not width:
-        raise ValueError(f"vectors of {width} components cannot be cut into {parts} equal parts")
+    widths = set(map(len, first)) or {parts}
+    width = min(widths)
+    if len(widths) > 1 or width % parts or not width:
+        raise ValueError(f"vectors of {sorted(widths)} components cannot all be cut into {parts} equal parts")
     fits = (F.size("vector") == width) & F.forall("vector", lambda x: F.abs(x) <= _LARGEST)
     problem = F.raise_error(F.lit(f"a vector has not {width} components or one of them is beyond {_LARGEST}"))
     kept = kept.withColumn("vector", F.when(fits, F.col("vector")).otherwise(problem))

@@ -65,9 +65,12 @@ def test_few_or_no_vectors(spark):
 
 
 def test_vectors_that_do_not_fit_are_reported(spark):
-    rows = spark.createDataFrame([(1, [1.0, 2.0], 1), (2, [1.0], 1)], "vec_id long, embedding array<float>, label int")
-    with pytest.raises(Exception, match="has not 2 components"):
-        vector_codes.compress_vectors(rows, parts=2)
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 1.0]), (3, [1.0]), (4, [1e9, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "0 label")
+    for first, entries, message in ((3, 64, "cannot all be cut"), (3, 2, "has not 2 components"), (4, 2, "has not 2 components")):
+        with pytest.raises(Exception, match=message):
+            some = vectors.where(f"vec_id < 3 OR vec_id = {first}")
+            vector_codes.compress_vectors(some, parts=2, entries=entries).codes.count()
 
 
 def test_stored_table(spark, tmp_path):
