@@ -25,6 +25,7 @@ AMOUNT = "total_amount"
 DISTANCE = "trip_distance"
 PASSENGERS = "passenger_count"
 PICKUP_ZONE = "PULocationID"
+DROPOFF_ZONE = "DOLocationID"
 PAYMENT = "payment_type"
 
 # Partition columns of the trip table as stored by month.

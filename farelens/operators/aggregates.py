@@ -9,6 +9,7 @@ more shuffle than any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,27 @@ def zone_hour_sums(valid: DataFrame) -> DataFrame:
     )
 
 
+def every_zone_hour(sums: DataFrame, first: date, hours: int) -> DataFrame:
+    """The zones of ``zone_hour_sums`` in each of ``hours`` hours from ``first`` on, quiet ones included.
+
+    Returns the zone as text, ``hour`` (from 0), ``transaction_date``,
+    ``transaction_hour``, ``trip_count`` and ``amount`` (NULL without trips). Its
+    size is that of the calendar, whatever the number of trips.
+    """
+    zone = F.col(PICKUP_ZONE).cast("string").alias(PICKUP_ZONE)
+    hour = F.datediff("transaction_date", F.lit(first)) * 24 + F.col("transaction_hour")
+    busy = sums.select(zone, hour.alias("hour"), "trip_count", F.col("sum_total_amount").alias("amount"))
+    every = sums.select(zone).distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+    return every.join(busy, [PICKUP_ZONE, "hour"], "left").select(
+        PICKUP_ZONE,
+        "hour",
+        F.date_add(F.lit(first), F.floor(F.col("hour") / 24).cast("int")).alias("transaction_date"),
+        (F.col("hour") % 24).alias("transaction_hour"),
+        F.coalesce("trip_count", F.lit(0)).alias("trip_count"),
+        "amount",
+    )
+
+
 def daily_sums(valid: DataFrame) -> DataFrame:
     """Per pickup date: trip count and the sums of distance and amount."""
     return valid.groupBy(F.to_date(PICKUP).alias("transaction_date")).agg(

@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 
 from farelens.columns import PICKUP, CLEANING_COLUMNS
 from farelens.operators import cleaning, profiling
-from farelens.plans.common import months_of
+from farelens.plans.common import checked_trips, months_of
 from farelens.runtime import run_dir, stable_dir
 from farelens.sources.readers import TRIP_VIEW, read_trips, sql_view
-from farelens.sources.schema_check import trip_schema_report
+from farelens.sources.schema_check import require_trip_schema, trip_schema_report
 from farelens.sources.sinks import read_partitioned, save_table, write_partitions
 
 
@@ -31,7 +31,7 @@ def trip_table_load(
     is made for this run; without a location the table's files go to a new
     folder under the shared directory. Returns the saved table.
     """
-    trips = read_trips(spark, data_dir)
+    trips = checked_trips(spark, data_dir)
     view = sql_view(trips, TRIP_VIEW)
     name = table_name or f"yellow_tripdata_{uuid.uuid4().hex[:12]}"
     path = location or run_dir(spark, "trip_table_load")
@@ -41,24 +41,33 @@ def trip_table_load(
 TRIP_TABLE_LOAD_SQL = "SELECT * FROM trips"
 
 
-def trip_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Presence and type of each column the cleaning needs."""
-    return trip_schema_report(read_trips(spark, data_dir))
+def trip_schema_check(spark: SparkSession, data_dir: str, stop: bool = False) -> DataFrame:
+    """Presence and type of each column the cleaning needs.
+
+    With ``stop`` the run ends with an error, after the report is shown, when a
+    column is absent or of another type. All other jobs on trips end like that.
+    """
+    trips = read_trips(spark, data_dir)
+    report = trip_schema_report(trips)
+    if stop and not report.where("NOT accepted").isEmpty():
+        report.show(truncate=False)
+        require_trip_schema(trips)
+    return report
 
 
 def trip_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, number of columns and column names of the raw trip table."""
-    return profiling.table_shape(read_trips(spark, data_dir))
+    return profiling.table_shape(checked_trips(spark, data_dir))
 
 
 def trip_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip with a unique 64-bit ``index``."""
-    return cleaning.add_row_id(read_trips(spark, data_dir), "index")
+    return cleaning.add_row_id(checked_trips(spark, data_dir), "index")
 
 
 def trip_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the nine cleaning columns in sorted order."""
-    nine = read_trips(spark, data_dir).select(*CLEANING_COLUMNS)
+    nine = checked_trips(spark, data_dir).select(*CLEANING_COLUMNS)
     return profiling.preview(nine, n, order_by=CLEANING_COLUMNS)
 
 
@@ -90,7 +99,7 @@ def save_trips_partitioned(trips: DataFrame, path: str) -> None:
 def trip_partitioned_save(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the raw trips partitioned by pickup year and month and return
     what was stored, without months that only earlier loads had."""
-    trips = read_trips(spark, data_dir)
+    trips = checked_trips(spark, data_dir)
     path = location or stable_dir(spark, "trip_partitioned_save", data_dir)
     save_trips_partitioned(trips, path)
     schema = T.StructType(

@@ -5,53 +5,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.columns import AMOUNT, DROPOFF, PICKUP
+from farelens.functions.dates import epoch_micros
+from farelens.operators.reports import CONTENT_COLUMNS, REPORT_COLUMNS, current_records
 from farelens.runtime import run_dir
 from farelens.sources.readers import read_table
 from farelens.sources.sinks import write_new
+from farelens.streaming import trip_table
+from farelens.streaming.trip_streams import trip_file_stream
 
-REPORT_COLUMNS = ("report_id", "trip_id", "sent_at")
-CONTENT_COLUMNS = (
-    "VendorID",
-    "tpep_pickup_datetime",
-    "tpep_dropoff_datetime",
-    "passenger_count",
-    "trip_distance",
-    "RatecodeID",
-    "PULocationID",
-    "DOLocationID",
-    "payment_type",
-    "total_amount",
-)
+def current_trip_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current record of every reported trip to a new folder and
+    return it as read back."""
+    path = output_dir or run_dir(spark, "current_trip_records")
+    write_new(current_records(read_table(spark, data_dir, "trip_reports")), path)
+    return spark.read.parquet(path)
 
 
-def current_records(reports: DataFrame) -> DataFrame:
-    """The latest report of every trip, with the number of its reports and of
-    the different contents among them.
+def similar_pairs(records: DataFrame, seconds: int = 60, cents: int = 100) -> DataFrame:
+    """Pairs of trips of one vendor and route whose times and amount hardly differ.
 
-    A report without a trip id is a trip of its own; of reports sent at the
-    same time the one with the greatest id counts. Reports are first combined
-    by trip and content, so that a meter that repeats one trip millions of
-    times, or corrects it as often, is reduced in every task.
+    Pickup, drop-off and amount may differ by ``seconds`` and ``cents`` at most.
+    Times fall into bands of that width. Trips that near lie in the same band or
+    in neighbouring ones, so one of a pair is filed under its own pair of bands
+    and the other looks in all six that can hold a later pickup. Only trips of
+    the same minutes and route ever meet, and every pair does once.
     """
-    trip = ("trip_id", "lone_report")
-    lone = reports.withColumn("lone_report", F.when(F.col("trip_id").isNull(), F.col("report_id")))
-    report = F.struct("sent_at", *(c for c in (*REPORT_COLUMNS, *CONTENT_COLUMNS) if c != "sent_at"))
-    versions = lone.groupBy(*trip, *CONTENT_COLUMNS).agg(F.max(report).alias("latest"), F.count("*").alias("reports"))
-    trips = versions.groupBy(*trip).agg(
-        F.max("latest").alias("latest"),
-        F.sum("reports").alias("report_count"),
-        F.count("*").alias("version_count"),
+    kinds = {f.name: f.dataType for f in records.schema}
+    route = ["VendorID", "PULocationID", "DOLocationID"]
+    micros = {c: epoch_micros(c, kinds[c]) for c in (PICKUP, DROPOFF)}
+    filed = records.dropna(subset=[*route, PICKUP, DROPOFF, AMOUNT]).select(
+        *route,
+        "report_id",
+        "trip_id",
+        micros[PICKUP].alias("pickup"),
+        micros[DROPOFF].alias("dropoff"),
+        F.round(F.col(AMOUNT) * 100).alias("cents"),
+    )
+    width = seconds * 1_000_000
+    bands = {"pickup_band": F.floor(F.col("pickup") / width), "dropoff_band": F.floor(F.col("dropoff") / width)}
+    other = filed.withColumns(bands)
+    other = other.withColumnsRenamed({c: f"other_{c}" for c in ("report_id", "trip_id", "pickup", "dropoff", "cents")})
+    looks = filed.withColumns(bands).withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
+    looks = looks.withColumn("around", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+    looks = looks.withColumns(
+        {"pickup_band": F.col("pickup_band") + F.col("ahead"), "dropoff_band": F.col("dropoff_band") + F.col("around")}
+    )
+    near = (
+        ((F.col("ahead") == 1) | (F.col("report_id") < F.col("other_report_id")))
+        & (F.abs(F.col("pickup") - F.col("other_pickup")) <= width)
+        & (F.abs(F.col("dropoff") - F.col("other_dropoff")) <= width)
+        & (F.abs(F.col("cents") - F.col("other_cents")) <= cents)
+    )
+    pairs = looks.join(other, [*route, *bands]).where(near)
+    first = F.struct("report_id", "trip_id")
+    second = F.struct(F.col("other_report_id").alias("report_id"), F.col("other_trip_id").alias("trip_id"))
+    swapped = F.col("report_id") > F.col("other_report_id")
+    pairs = pairs.select(F.when(swapped, second).otherwise(first).alias("a"), F.when(swapped, first).otherwise(second).alias("b"))
+    return pairs.select(
+        "a.report_id", "a.trip_id", F.col("b.report_id").alias("other_report_id"), F.col("b.trip_id").alias("other_trip_id")
     )
-    kept = [F.col("latest")[c].alias(c) for c in (*REPORT_COLUMNS, *CONTENT_COLUMNS)]
-    return trips.select(*kept, "report_count", "version_count")
 
 
-def current_trip_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the current record of every reported trip to a new folder and
-    return it as read back."""
-    path = output_dir or run_dir(spark, "current_trip_records")
-    write_new(current_records(read_table(spark, data_dir, "trip_reports")), path)
-    return spark.read.parquet(path)
+def near_identical_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of trips reported as different that may be one ride booked twice."""
+    return similar_pairs(current_records(read_table(spark, data_dir, "trip_reports")))
+
+
+def trip_corrections_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = 1000
+) -> DataFrame:
+    """Apply trip reports to a stored table of current trips as their files arrive; return the table.
+
+    Point ``output_dir`` at the same folder again to apply the files that have
+    arrived since, or to go on after a stop. Pickup dates without changes keep
+    their files.
+    """
+    base = output_dir or run_dir(spark, "trip_corrections_merge")
+    files = f"{data_dir}/trip_reports*.parquet"
+    arriving = trip_file_stream(spark, files, spark.read.parquet(files).schema, max_files_per_trigger)
+    trip_table.start_merging(arriving, base).awaitTermination()
+    return trip_table.current_trips(spark, base, arriving.schema)
 
 
 CURRENT_TRIP_RECORDS_SQL = f"""
@@ -63,3 +97,18 @@ SELECT {', '.join((*REPORT_COLUMNS, *CONTENT_COLUMNS))},
 FROM r JOIN n USING (trip)
 QUALIFY row_number() OVER (PARTITION BY trip ORDER BY sent_at DESC NULLS LAST, report_id DESC NULLS LAST) = 1
 """
+_KEPT_REPORTS_SQL = """
+SELECT * FROM trip_reports
+QUALIFY row_number() OVER (PARTITION BY coalesce('t' || trip_id, 'r' || report_id)
+                           ORDER BY sent_at DESC NULLS LAST, report_id DESC NULLS LAST) = 1
+"""
+TRIP_CORRECTIONS_MERGE_SQL = f"SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM ({_KEPT_REPORTS_SQL}) t"
+NEAR_IDENTICAL_TRIPS_SQL = f"""
+WITH t AS (SELECT *, epoch_us(tpep_pickup_datetime) AS a, epoch_us(tpep_dropoff_datetime) AS b,
+                  round(total_amount * 100) AS cents
+           FROM ({_KEPT_REPORTS_SQL}) r WHERE NOT CAST(total_amount AS VARCHAR) IN ('nan', '-nan'))
+SELECT x.report_id, x.trip_id, y.report_id AS other_report_id, y.trip_id AS other_trip_id
+FROM t x JOIN t y USING (VendorID, PULocationID, DOLocationID)
+WHERE x.report_id < y.report_id AND abs(x.a - y.a) <= 60000000 AND abs(x.b - y.b) <= 60000000
+  AND abs(x.cents - y.cents) <= 100
+"""

@@ -34,7 +34,8 @@ from farelens.plans.common import (
     months_of,
     trips_by_month,
 )
-from farelens.runtime import stable_dir
+from farelens.functions.predicates import in_month
+from farelens.runtime import cut_lineage, stable_dir
 from farelens.sources.readers import read_zones
 from farelens.sources.sinks import read_partitioned, write_partitions
 
@@ -92,21 +93,25 @@ def valid_months(trips: DataFrame) -> DataFrame:
     )
 
 
-def write_zone_hour_stats_monthly(trips: DataFrame, path: str, resume: bool = False) -> None:
+def write_zone_hour_stats_monthly(trips: DataFrame, path: str, resume: bool = False) -> DataFrame:
     """Zone-hour statistics of valid trips of every month, written to
     ``path`` partitioned by transaction_year and transaction_month.
 
-    Each month is committed on its own and replaces what the folder had of it,
-    so its rows are present once after any number of runs. With ``resume``,
-    months that the folder already has are not computed again: use it after a
-    stopped run over the same trips.
+    The trips are read once for all months. Each month is then committed on its
+    own and replaces what the folder had of it, so its rows are present once
+    after any number of runs. With ``resume``, months that the folder already
+    has are not computed again: use it after a stopped run over the same trips.
+    Returns the statistics that were written.
     """
-    months = valid_months(trips)
+    valid = cleaning.valid_trips(trips, None, None)
+    months = ["transaction_year", "transaction_month"]
     if resume:
-        months = months.join(stored_statistics(trips.sparkSession, path), months.columns, "left_anti")
-    for year, month in sorted(months.collect()):
-        stats = aggregates.zone_hour_stats(cleaning.valid_trips(trips, year, month), with_year=True)
-        write_partitions(stats.select(*_MONTHLY_SCHEMA.names), path, ["transaction_year", "transaction_month"])
+        for year, month in stored_statistics(trips.sparkSession, path).select(months).distinct().collect():
+            valid = valid.where(~in_month(PICKUP, trips.schema[PICKUP].dataType, year, month))
+    stats = cut_lineage(aggregates.zone_hour_stats(valid, with_year=True).select(*_MONTHLY_SCHEMA.names))
+    for year, month in sorted(stats.select(months).distinct().collect()):
+        write_partitions(stats.where((F.col(months[0]) == year) & (F.col(months[1]) == month)), path, months)
+    return stats
 
 
 def stored_statistics(spark: SparkSession, path: str) -> DataFrame:
@@ -127,10 +132,9 @@ def zone_hour_stats_monthly(
     ``resume`` finishes a stopped run without redoing its finished months."""
     path = output_dir or stable_dir(spark, "zone_hour_stats_monthly", data_dir)
     trips = trips_by_month(spark, data_dir)
-    write_zone_hour_stats_monthly(trips, path, resume)
-    stored = months_of(
-        stored_statistics(spark, path), valid_months(trips), "transaction_year", "transaction_month"
-    )
+    written = write_zone_hour_stats_monthly(trips, path, resume)
+    months = valid_months(trips) if resume else written
+    stored = months_of(stored_statistics(spark, path), months, "transaction_year", "transaction_month")
     return stored.select(*ZONE_HOUR_COLUMNS, "transaction_year")
 
 
@@ -377,27 +381,16 @@ def zone_hour_history_features(
     for each hour of the month, whatever its number of trips, so one task can
     fill in its quiet hours and look back.
     """
-    first, hours = date(year, month, 1), 24 * monthrange(year, month)[1]
-    hour = F.datediff("transaction_date", F.lit(first)) * 24 + F.col("transaction_hour")
+    first = date(year, month, 1)
     sums = aggregates.zone_hour_sums(cleaning.valid_trips(trips_by_month(spark, data_dir), year, month))
-    busy = sums.groupBy(F.col(PICKUP_ZONE).cast("string").alias(PICKUP_ZONE)).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(hour, F.struct(F.col("trip_count").alias("n"), F.col("sum_total_amount").alias("amount"))))
-        ).alias("busy")
-    )
-    every = busy.select(PICKUP_ZONE, "busy", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hour")).select(
-        PICKUP_ZONE,
-        "hour",
-        F.coalesce(F.col("busy")[F.col("hour")]["n"], F.lit(0)).alias("trip_count"),
-        F.col("busy")[F.col("hour")]["amount"].alias("amount"),
-    )
+    every = aggregates.every_zone_hour(sums, first, 24 * monthrange(year, month)[1])
     zone = Window.partitionBy(PICKUP_ZONE).orderBy("hour")
     last_day = zone.rowsBetween(-24, -1)
     recent = F.coalesce(F.sum("trip_count").over(last_day), F.lit(0))
     return every.select(
         PICKUP_ZONE,
-        F.date_add(F.lit(first), F.floor(F.col("hour") / 24).cast("int")).alias("transaction_date"),
-        (F.col("hour") % 24).alias("transaction_hour"),
+        "transaction_date",
+        "transaction_hour",
         "trip_count",
         F.try_divide("amount", "trip_count").alias("mean_total_amount"),
         F.lag("trip_count", 24).over(zone).alias("trips_day_before"),

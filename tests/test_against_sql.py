@@ -6,7 +6,19 @@ from __future__ import annotations
 
 import pytest
 
-from farelens.plans import audits, dimensions, distributions, enriched, loading, modelling, streams, zone_hours
+from farelens.plans import (
+    audits,
+    demand,
+    dimensions,
+    distributions,
+    enriched,
+    loading,
+    modelling,
+    movement,
+    reports,
+    streams,
+    zone_hours,
+)
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -53,6 +65,12 @@ CASES = [
     (loading.trip_partitioned_save, loading.TRIP_PARTITIONED_SAVE_SQL),
     (modelling.varying_feature_columns, modelling.VARYING_FEATURE_COLUMNS_SQL),
     (modelling.fare_encoder_dictionary, modelling.FARE_ENCODER_DICTIONARY_SQL),
+    (demand.unusual_zone_hours, demand.UNUSUAL_ZONE_HOURS_SQL),
+    (enriched.fare_subtotals, enriched.FARE_SUBTOTALS_SQL),
+    (movement.trips_under_way, movement.TRIPS_UNDER_WAY_SQL),
+    (movement.next_pickup_waits, movement.NEXT_PICKUP_WAITS_SQL),
+    (reports.near_identical_trips, reports.NEAR_IDENTICAL_TRIPS_SQL),
+    (reports.trip_corrections_merge, reports.TRIP_CORRECTIONS_MERGE_SQL),
     (streams.zone_hour_stats_stream, zone_hours.ZONE_HOUR_STATS_SQL),
     (streams.trip_amount_audit_stream, streams.AMOUNT_AUDIT_STREAM_SQL),
     (streams.borough_pickups_stream, zone_hours.BOROUGH_PICKUPS_SQL),
