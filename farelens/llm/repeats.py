@@ -182,8 +182,9 @@ def _windows_around_hits(passage: int, length: int):
     A window is 96 bits of its digest: ``high``, and the upper half of ``low``.
     The lower half of ``low`` has twice its start. Of windows that several
     documents of a batch share, only the smallest id's is compared with other
-    batches. The others surely are repeats: 1 is added to them, and a digest of
-    their own spreads them over all tasks.
+    batches, and only once: ``more`` has the starts at which that document repeats
+    it. The others surely are repeats: 1 is added to them, and a digest of their
+    own spreads them over all tasks.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,17 +204,24 @@ def _windows_around_hits(passage: int, length: int):
             doc_id, start = np.concatenate(ids), np.concatenate(starts).astype(np.uint64)
             low = low >> np.uint64(32)
             order, new = _groups(doc_id, low, high)
+            doc_id, start, low, high = (x[order] for x in (doc_id, start, low, high))
             smallest = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-            sure = np.zeros(len(order), np.uint64)
-            sure[order] = doc_id[order] > doc_id[order][smallest]
+            sure = doc_id > doc_id[smallest]
+            repeats = ~sure & ~new  # these directly follow the window that stands for them
+            sent = np.flatnonzero(~repeats)
+            numbers = np.diff(sent, append=len(order)) - 1
+            ends = pa.array(np.append(0, numbers.cumsum()), pa.int32())
+            more = pa.ListArray.from_arrays(ends, pa.array(start[repeats].view(np.int64)), mask=pa.array(numbers == 0))
             own = (high + doc_id.view(np.uint64) + start) * _SPREAD
+            marked = (low << np.uint64(32)) | (start << np.uint64(1)) | sure.astype(np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.where(sure, own, high).view(np.int64)),
-                    pa.array(((low << np.uint64(32)) | (start << np.uint64(1)) | sure).view(np.int64)),
-                    pa.array(doc_id),
+                    pa.array(np.where(sure, own, high)[sent].view(np.int64)),
+                    pa.array(marked[sent].view(np.int64)),
+                    pa.array(doc_id[sent]),
+                    more,
                 ],
-                ["high", "low", "doc_id"],
+                ["high", "low", "doc_id", "more"],
             )
 
     return windows
@@ -274,7 +282,7 @@ def remove_repeats(
 
     packed = rows.select("doc_id", _compressed("text").alias("packed"))  # crosses the network once
 
-    keyed = "high long, low long, doc_id long"
+    keyed = "high long, low long, doc_id long, more array<long>"
     # Whole copies lose all words, so a text that a third of the documents share is compared once.
     copies = cut_lineage(_later_copies(rows, passage))
     hits = _hits(rows, length).join(copies, "doc_id", "left_anti")
@@ -282,7 +290,8 @@ def remove_repeats(
     same = Window.partitionBy("high", F.shiftright("low", 32))
     repeated = windows.withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR low % 2 != 0")
     start = F.shiftright(F.col("low").bitwiseAND(0xFFFFFFFF), 1)
-    removed = repeated.groupBy("doc_id").agg(F.collect_set(start).alias("starts"))
+    starts = F.concat(F.collect_set(start), F.flatten(F.collect_list("more")))  # leaves nulls out
+    removed = repeated.groupBy("doc_id").agg(starts.alias("starts"))
     removed = removed.join(copies, "doc_id", "full")
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept_text:string>")

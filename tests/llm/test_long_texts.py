@@ -7,7 +7,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from farelens.llm import bpe, personal_data, tables
+from farelens.llm import bpe, personal_data, repeats, tables
 
 
 def test_running_sums(spark):
@@ -33,3 +33,12 @@ def test_long_words_have_the_ids_of_the_library():
         word = "".join(draw.choices(letters, k=size))
         ids = np.frombuffer(encoder.encoded(word), "<u4").tolist()
         assert ids == library.encode(word, add_special_tokens=False).ids
+
+
+def test_a_passage_that_one_document_repeats_often(spark):
+    line = "again and again the same ten words in one line "
+    docs = [(1, line * 8), (2, "start " + line * 3000), (3, line * 40 + "end"), (4, "x " * 500), (5, "x " * 60)]
+    for parts in (1, 5):  # documents meet within a task, and between tasks
+        table = spark.createDataFrame(docs, "doc_id long, text string").repartition(parts, "doc_id")
+        removed = {row["doc_id"]: (row["n_words"], row["n_removed"]) for row in repeats.remove_repeats(table).collect()}
+        assert removed == {1: (80, 0), 2: (30_001, 30_000), 3: (401, 400), 4: (500, 0), 5: (60, 60)}
