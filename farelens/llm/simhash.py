@@ -114,7 +114,8 @@ def _grouped(docs: DataFrame, width: int, most_bits: int, id_col: str, text_col:
     classes = marked.select("fingerprint").distinct()
     components = connected_components(similar_links(classes, most_bits)).withColumnRenamed("node", "fingerprint")
     grouped = classes.join(components, "fingerprint", "left")
-    return marked.join(grouped, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
+    grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
+    return tables.join_hot_keys(marked, grouped, "fingerprint")
 
 
 def group_near_duplicates(
