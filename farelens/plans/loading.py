@@ -41,11 +41,12 @@ def trip_table_load(
 TRIP_TABLE_LOAD_SQL = "SELECT * FROM trips"
 
 
-def trip_schema_check(spark: SparkSession, data_dir: str, stop: bool = False) -> DataFrame:
+def trip_schema_check(spark: SparkSession, data_dir: str, stop: bool = True) -> DataFrame:
     """Presence and type of each column the cleaning needs.
 
-    With ``stop`` the run ends with an error, after the report is shown, when a
-    column is absent or of another type. All other jobs on trips end like that.
+    When a column is absent or of another type, the report is shown and the run
+    ends with an error, as it does in all other jobs on trips. Without ``stop`` the
+    report is returned all the same.
     """
     trips = read_trips(spark, data_dir)
     report = trip_schema_report(trips)

@@ -130,7 +130,7 @@ def test_schema_check_can_stop_the_run(spark, scratch_dir):
     from farelens.sources.schema_check import TripSchemaError
 
     spark.range(3).write.parquet(f"{scratch_dir}/trips.parquet")
-    assert loading.trip_schema_check(spark, scratch_dir).where("present").count() == 0
-    for job in (lambda *a: loading.trip_schema_check(*a, stop=True), loading.trip_table_shape, loading.trip_row_ids, loading.trip_preview):
+    assert loading.trip_schema_check(spark, scratch_dir, stop=False).where("present").count() == 0
+    for job in (loading.trip_schema_check, loading.trip_table_shape, loading.trip_row_ids, loading.trip_preview):
         with pytest.raises(TripSchemaError):
             job(spark, scratch_dir)
