@@ -9,8 +9,9 @@ ends when every language's last wanted score is settled: nothing that is left
 to grow could reach it, also not as a longer phrase that absorbs a found one.
 
 Words are known by 64-bit hashes that include their language, and phrases by
-the hashes of all their words. Each round of growth reads the texts once. What
-to count travels to the tasks as bitmaps of fixed size.
+the hashes of all their words. The texts are turned into such hashes once, and
+each round of growth reads these. What to count travels to the tasks as bitmaps
+of fixed size.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm import tables
 from farelens.llm.bitmaps import Bitmap, joined_key, joined_key_column
-from farelens.runtime import cut_lineage
+from farelens.runtime import cut_lineage, run_dir
 
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 _BREAKS = bytes(255 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -36,6 +37,7 @@ _BLOCK = 4_000_000  # bytes of a text split into words at once
 _MOST_KEPT = 500_000  # words whose hashes a worker remembers
 _LONGEST = 4
 _ROWS_EACH = 200_000  # phrases that a task reads
+_ROW_WORDS = 100  # about as many words are stored in one row, more if no break allows a cut
 
 
 def _blocks(text: bytes) -> Iterator[bytes]:
@@ -122,9 +124,24 @@ def count_words(texts: DataFrame) -> DataFrame:
     )
 
 
-def _count_phrases(
-    texts: DataFrame, frequent: Bitmap, tests: dict[int, list[tuple[int, int, Bitmap]]], least: int
-) -> DataFrame:
+def _stored_stretches(texts: DataFrame, frequent: Bitmap) -> DataFrame:
+    """``hashes`` of all stretches of two or more frequent words, each closed by a 0, from a new table."""
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in _portions(batches, frequent):
+            words = np.diff(np.flatnonzero(hashes == 0), prepend=-1) - 1
+            hashes = hashes[np.repeat(words > 1, words + 1)]
+            ends = np.flatnonzero(hashes == 0) + 1
+            cuts = ends[np.diff(ends // _ROW_WORDS, append=-1) != 0]
+            rows = pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows], ["hashes"])
+
+    folder = run_dir(texts.sparkSession, "phrases")
+    texts.mapInArrow(stretches, "hashes array<long>").write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
+
+
+def _count_phrases(stretches: DataFrame, tests: dict[int, list[tuple[int, int, Bitmap]]], least: int) -> DataFrame:
     """Phrases of frequent words that occur ``least`` times, ``words``, and how often they do, ``a``.
 
     ``tests`` has the lengths to count, and for each which parts of a phrase
@@ -133,7 +150,8 @@ def _count_phrases(
     places = [f"w{i}" for i in range(max(tests))]
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes in _portions(batches, frequent):
+        for batch in batches:
+            hashes = batch.column("hashes").flatten().to_numpy().view(np.uint64)
             stops = np.flatnonzero(hashes == 0)
             room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(hashes))
             for size, parts in tests.items():
@@ -152,7 +170,7 @@ def _count_phrases(
                     [*map(pa.array, columns), pa.array(np.diff(new, append=len(at)))], [*places, "a"]
                 )
 
-    counted = texts.mapInArrow(counts, ", ".join(f"{c} long" for c in (*places, "a")))
+    counted = stretches.mapInArrow(counts, ", ".join(f"{c} long" for c in (*places, "a")))
     counted = counted.groupBy(places).agg(F.sum("a").alias("a")).where(F.col("a") >= least)
     return counted.select(F.array_remove(F.array(places), 0).alias("words"), "a")
 
@@ -259,7 +277,8 @@ def find_phrases(
     vocabulary = cut_lineage(count_words(texts))
     words = vocabulary.where(F.col("a") >= least).select("lang", "words", "a", "word")
     frequent = Bitmap.of(words, _key(F.col("words"), 1))
-    pairs = _few_parts(_count_phrases(texts, frequent, {2: []}, least))
+    stretches = _stored_stretches(texts, frequent)
+    pairs = _few_parts(_count_phrases(stretches, {2: []}, least))
     phrases = _few_parts(_scored(pairs, words))
     frequent_pairs = Bitmap.of(phrases, _key(F.col("words"), 2))
     grown = phrases.select("words").limit(0)
@@ -276,7 +295,7 @@ def find_phrases(
             if not starts.isEmpty():
                 begins = Bitmap.of(starts, _key(F.col("words"), size))
                 tests[size + 1] = [(0, size, begins), (size - 1, 2, frequent_pairs)]
-        found = _count_phrases(texts, frequent, tests, least).withColumn("start", _part(1, F.size("words") - 1))
+        found = _count_phrases(stretches, tests, least).withColumn("start", _part(1, F.size("words") - 1))
         found = _few_parts(found.join(growing.toDF("start"), "start", "left_semi").drop("start"))
         counted = words.select("lang", "words", "a").union(phrases.select("words", "a").union(found).select(F.lit(None), "words", "a"))
         phrases = phrases.union(_few_parts(_scored(found, counted)))
