@@ -25,11 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm import tables
+from farelens.llm.bitmaps import Bitmap
 from farelens.runtime import cut_lineage
 
 _BASE = 0x9E3779B97F4A7C15
 _AT_ONCE = 500_000  # windows held in memory, unless one document has more
-_MOST_KEYS = 50_000  # a key of a larger share of the windows than one in so many is split
+_MOST_TOGETHER = 1_000_000  # a key of more windows is split
+_LEAST_SHARE = 50_000  # so is one of a larger share of all windows than one in so many
+_COUNTED = 100
 _SPREAD = np.uint64(_BASE)
 
 
@@ -108,25 +111,36 @@ def _portions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[
         yield *(x[both] for x in (keys, hashes, starts, block, doc_id)), np.arange(len(both)) >= len(asks)
 
 
-def _frequent_keys(rows: DataFrame, length: int) -> np.ndarray:
-    """Keys that hold more than one in ``_MOST_KEYS`` of the windows to compare, so at most that many."""
+def _frequent_keys(rows: DataFrame, length: int) -> Bitmap:
+    """Keys of more windows than one task should compare.
+
+    Every task counts all windows, but sends few of the counts on: a key of fewer
+    than ``_COUNTED`` windows in a portion is drawn with a chance in proportion to
+    their number, and then stands for ``_COUNTED``. On average this gives every
+    key its true count. A key judged otherwise than its true count would have it
+    only changes where its windows are compared, never what is found.
+    """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, *_, sure in _portions(batches, length):
+        for keys, _, _, _, doc_id, sure in _portions(batches, length):
             found, n = np.unique(keys[~sure], return_counts=True)
-            often = n * _MOST_KEYS > n.sum()
-            found, often_n = found[often].view(np.int64), n[often]
+            draw = ((found ^ doc_id[:1].view(np.uint64)) * _SPREAD >> np.uint64(32)) % np.uint64(_COUNTED)
+            sent = draw < n.astype(np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *found.tolist()], pa.int64()), pa.array([n.sum(), *often_n.tolist()], pa.int64())], ["key", "n"]
+                [
+                    pa.array([None, *found[sent].view(np.int64).tolist()], pa.int64()),
+                    pa.array([n.sum(), *np.maximum(n[sent], _COUNTED).tolist()], pa.int64()),
+                ],
+                ["key", "n"],
             )
 
     found = cut_lineage(rows.mapInArrow(counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total = found.where("key IS NULL").agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    frequent = found.where(F.col("key").isNotNull() & (F.col("n") * _MOST_KEYS > total)).select("key").collect()
-    return np.array([row["key"] for row in frequent], np.int64).view(np.uint64)
+    most = min(total / _LEAST_SHARE, _MOST_TOGETHER)
+    return Bitmap.of(found.where(F.col("key").isNotNull() & (F.col("n") > most)), F.col("key"))
 
 
-def _runs(length: int, frequent: np.ndarray):
+def _runs(length: int, frequent: Bitmap):
     """For batches of ``doc_id, text`` the runs of neighbouring windows with one key.
 
     ``place`` has twice the start of the first, plus 1 for sure hits. ``marks``
@@ -137,7 +151,7 @@ def _runs(length: int, frequent: np.ndarray):
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, hashes, starts, block, doc_id, sure in _portions(batches, length):
-            keys = np.where(np.isin(keys, frequent) & ~sure, hashes, keys)
+            keys = np.where(frequent.has(keys) & ~sure, hashes, keys)
             new = np.ones(len(keys), bool)
             new[1:] = (np.diff(starts) != 1) | (np.diff(doc_id) != 0) | np.diff(sure) | (~sure[1:] & (keys[1:] != keys[:-1]))
             first = np.flatnonzero(new)
