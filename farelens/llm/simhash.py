@@ -80,7 +80,7 @@ def _crowded_links(fingerprints: DataFrame, most_bits: int) -> DataFrame:
     filed = fingerprints.select(_ball("fingerprint", most_bits // 2, 64).alias("value"), "fingerprint")
     first = filed.groupBy("value").agg(F.min("fingerprint").alias("other"))
     asked = fingerprints.select(_ball("fingerprint", most_bits - most_bits // 2, 64).alias("value"), "fingerprint")
-    return asked.join(first, "value").where("fingerprint != other").select("fingerprint", "other")
+    return asked.join(tables.never_broadcast(first), "value").where("fingerprint != other").select("fingerprint", "other")
 
 
 def similar_links(fingerprints: DataFrame, most_bits: int = 2, segments: int = 2, crowd: int = 256) -> DataFrame:
@@ -95,11 +95,11 @@ def similar_links(fingerprints: DataFrame, most_bits: int = 2, segments: int = 2
     table = fingerprints.select(number.alias("segment"), "fingerprint").select("segment", value.alias("value"), "fingerprint")
     sizes = table.groupBy("segment", "value").agg(F.count("*").alias("size"), F.min("fingerprint").alias("other"))
     near = _ball("value", most_bits // segments, width).alias("value")
-    met = table.select("segment", near, "fingerprint").join(sizes, ["segment", "value"])
+    met = table.select("segment", near, "fingerprint").join(tables.never_broadcast(sizes), ["segment", "value"])
     met = cut_lineage(met.where("size > 1 OR fingerprint != other"))
 
     several = met.where((F.col("size") > 1) & (F.col("size") <= crowd)).drop("other", "size")
-    pairs = several.join(table.withColumnRenamed("fingerprint", "other"), ["segment", "value"])
+    pairs = several.join(tables.never_broadcast(table.withColumnRenamed("fingerprint", "other")), ["segment", "value"])
     pairs = met.where("size = 1").select("fingerprint", "other").union(pairs.select("fingerprint", "other"))
     pairs = pairs.where((F.col("fingerprint") != F.col("other")) & _similar("fingerprint", "other", most_bits))
     crowded = met.where(F.col("size") > crowd).select("fingerprint").distinct()
@@ -113,7 +113,7 @@ def _grouped(docs: DataFrame, width: int, most_bits: int, id_col: str, text_col:
     marked = cut_lineage(marked)
     classes = marked.select("fingerprint").distinct()
     components = connected_components(similar_links(classes, most_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = classes.join(components, "fingerprint", "left")
+    grouped = classes.join(tables.never_broadcast(components), "fingerprint", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
     return tables.join_hot_keys(marked, grouped, "fingerprint")
 

@@ -38,10 +38,20 @@ def join_hot_keys(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
 
     The side computed from the keys adds nothing to the condition. It has
     ``groups`` dealt out anew instead of joined where it was aggregated, and only
-    then can adaptive execution split a key over several tasks.
+    then can adaptive execution split a key over several tasks. There may be as
+    many groups as rows, so they are never broadcast.
     """
     side = F.pmod(F.xxhash64(*keys), F.lit(2)).alias("key_side")
-    return rows.select("*", side).join(groups.select("*", side), [*keys, "key_side"]).drop("key_side")
+    return rows.select("*", side).join(never_broadcast(groups.select("*", side)), [*keys, "key_side"]).drop("key_side")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join in which they always stay on the executors.
+
+    Spark broadcasts what is small when compressed. Hashes hardly compress, but a
+    few megabytes of them take the driver many times that to build into a table.
+    """
+    return rows.hint("merge")
 
 
 def rows_named(docs: DataFrame, id_col: str, text_col: str, key: Column, named: DataFrame) -> DataFrame:
