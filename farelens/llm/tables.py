@@ -69,7 +69,7 @@ def rows_named(docs: DataFrame, id_col: str, text_col: str, key: Column, named:
     rows = docs.select(F.struct("*").alias("row"), *keys(docs[id_col], key))
     text = F.col("row").getField(text_col)
     first = Window.partitionBy(same).orderBy(F.desc(F.char_length(text)), text)
-    found = rows.join(named.select(keys(named["doc_id"], named["key"])), same).withColumn("place", F.row_number().over(first))
+    found = rows.join(never_broadcast(named.select(keys(named["doc_id"], named["key"]))), same).withColumn("place", F.row_number().over(first))
     return found.where("place = 1").select("row.*")
 
 

@@ -31,3 +31,10 @@ def test_groups_are_never_broadcast(spark, plan):
     joined = plan(tables.join_hot_keys(rows, rows.distinct(), "key"))
     assert "SortMergeJoin" in joined and "BroadcastHashJoin" not in joined
 
+
+def test_names_of_kept_documents_are_never_broadcast(spark, plan):
+    docs = spark.range(9).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    named = docs.select("doc_id", F.xxhash64("text").alias("key"))
+    kept = tables.rows_named(docs, "doc_id", "text", F.xxhash64("text"), named)
+    assert "BroadcastHashJoin" not in plan(kept)
+    assert kept.count() == 9
