@@ -82,9 +82,10 @@ def next_pickup_waits(
     instants = instants.withColumn("hour", F.floor(F.col("at") / (60 * _MINUTE)))
 
     hours = instants.groupBy("zone", "hour").agg(F.min("pickup").alias("pickup"))
-    later = Window.partitionBy("zone").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first, a minimum runs on from row to row. A frame up to the end is computed anew for each.
+    later = Window.partitionBy("zone").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.select("zone", "hour", F.min("pickup").over(later).alias("later_pickup"))
-    same_hour = Window.partitionBy("zone", "hour").orderBy("at").rowsBetween(0, Window.unboundedFollowing)
+    same_hour = Window.partitionBy("zone", "hour").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
     following = instants.withColumn("next", F.min("pickup").over(same_hour)).where("dropoffs > 0")
     wait = F.coalesce("next", "later_pickup") - F.col("at")
     waits = following.join(hours, ["zone", "hour"]).withColumn("wait", wait)

@@ -134,3 +134,11 @@ def test_schema_check_can_stop_the_run(spark, scratch_dir):
     for job in (loading.trip_schema_check, loading.trip_table_shape, loading.trip_row_ids, loading.trip_preview):
         with pytest.raises(TripSchemaError):
             job(spark, scratch_dir)
+
+
+def test_next_pickups_are_not_sought_anew_for_every_drop_off(spark, scratch_dir, capsys):
+    trips = stored_trips(spark, scratch_dir, [(1, 2, START, START + timedelta(hours=1))])
+    movement.next_pickup_waits(spark, trips).explain()
+    frames = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in frames and "unboundedfollowing" not in frames
+
