@@ -6,9 +6,11 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelens.plans import loading, modelling, zone_hours
+from farelens.sources import sinks
 from farelens.sources.readers import TRIP_VIEW, read_trips
 from farelens.sources.schema_check import TripSchemaError, require_trip_schema
 from tests.compare import assert_same_rows, spark_rows
@@ -103,3 +105,21 @@ def test_month_filter_prunes_a_month_partitioned_trip_table(spark, odd, scratch_
     assert_same_rows(
         spark_rows(audits.out_of_month_trips(spark, folder)), spark_rows(audits.out_of_month_trips(spark, odd))
     )
+
+
+@pytest.mark.parametrize("write", [sinks.write_new])
+def test_partitions_are_written_without_sorting_rows(spark, scratch_dir, monkeypatch, write):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    for name in ("save", "parquet"):
+        real = getattr(DataFrameWriter, name)
+
+        def noted(self, path, real=real):
+            seen.append(int(spark.conf.get(setting)))
+            return real(self, path)
+
+        monkeypatch.setattr(DataFrameWriter, name, noted)
+    rows = spark.range(1000, numPartitions=1).withColumn("part", F.pmod("id", F.lit(150)))
+    write(rows, f"{scratch_dir}/parts", partition_by=["part"])
+    assert seen == [100] and spark.conf.get(setting) == before
+    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch_dir}/parts").select("id", F.col("part").cast("long"))), spark_rows(rows))
