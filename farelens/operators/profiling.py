@@ -337,10 +337,15 @@ def duplicate_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Rows that occur more than once, identical in every column (NULL equal
     to NULL, NaN to NaN), with their number of copies.
 
-    Partial aggregation folds copies inside each task before the shuffle, so
-    a group of copies holding a large share of the rows costs one row per task.
+    Hashes are counted first, which takes far less memory than whole rows. Only
+    rows whose hash repeats are then compared in full. Partial aggregation folds
+    copies inside each task before the shuffle, so a group of copies holding a
+    large share of the rows costs one row per task.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+    key = F.xxhash64(*df.columns)
+    repeated = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key")
+    candidates = df.join(repeated, key == F.col("_key"), "left_semi")
+    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -265,6 +265,14 @@ def test_duplicates_treat_null_and_nan_as_equal(spark):
     assert got == [(1, 2), (2, 3)]
 
 
+def test_only_rows_with_a_repeated_hash_are_compared_in_full(spark, capsys):
+    df = spark.createDataFrame([(1, None), (None, 1), (2, 2), (2, 2)], "a int, b int")  # the first two share a hash
+    found = profiling.duplicate_rows(df)
+    assert [tuple(row) for row in found.collect()] == [(2, 2, 2)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_preview_orders_nulls_first_and_nan_last(spark):
     df = spark.createDataFrame([(NAN,), (1.0,), (None,), (-2.0,)], "a double")
     got = [r.a for r in profiling.preview(df, 3, order_by=["a"]).collect()]
