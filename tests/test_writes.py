@@ -107,7 +107,7 @@ def test_month_filter_prunes_a_month_partitioned_trip_table(spark, odd, scratch_
     )
 
 
-@pytest.mark.parametrize("write", [sinks.write_new])
+@pytest.mark.parametrize("write", [sinks.write_new, sinks.write_partitions])
 def test_partitions_are_written_without_sorting_rows(spark, scratch_dir, monkeypatch, write):
     setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
     before = spark.conf.get(setting)
