@@ -142,3 +142,17 @@ def test_next_pickups_are_not_sought_anew_for_every_drop_off(spark, scratch_dir,
     frames = capsys.readouterr().out.lower()
     assert "unboundedpreceding" in frames and "unboundedfollowing" not in frames
 
+
+def test_a_fare_model_learns_from_small_parts(spark, scratch_dir, monkeypatch):
+    times = [START + timedelta(minutes=20 * i) for i in range(2000)]
+    data = stored_trips(spark, scratch_dir, [(1 + i % 3, 2, t, t + timedelta(minutes=9)) for i, t in enumerate(times)])
+    fit, sizes = modelling.model.fit_fare_tree, []
+
+    def fitted(train, **settings):
+        sizes.extend(row["count"] for row in train.groupBy(F.spark_partition_id()).count().collect())
+        return fit(train, **settings)
+
+    monkeypatch.setattr(modelling.model, "fit_fare_tree", fitted)
+    monkeypatch.setattr(modelling, "_TRIPS_EACH", 100)
+    assert modelling.trip_fare_predictions(spark, data).count() == sum(t >= datetime(2024, 9, 22) for t in times if t.month == 9)
+    assert sum(sizes) == 21 * 72 and max(sizes) < 200
