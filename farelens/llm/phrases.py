@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ _AT_ONCE = 1_000_000  # words held in memory, unless one stretch without a break
 _BLOCK = 4_000_000  # bytes of a text split into words at once
 _MOST_KEPT = 500_000  # words whose hashes a worker remembers
 _LONGEST = 4
+_SETTLING = 3  # rounds of growth before the search looks further ahead
 _ROWS_EACH = 200_000  # phrases that a task reads
 _ROW_WORDS = 100  # about as many words are stored in one row, more if no break allows a cut
 
@@ -141,6 +142,46 @@ def _stored_stretches(texts: DataFrame, frequent: Bitmap) -> DataFrame:
     return texts.sparkSession.read.parquet(folder)
 
 
+def _phrase_counts(
+    batches: Iterator[pa.RecordBatch], tests: dict[int, list[tuple[int, int, Bitmap]]]
+) -> Iterator[pa.RecordBatch]:
+    """Each phrase of the stretches once, with its count, however many batches it is in.
+
+    Columns are the words, 0 after the last, and ``a``. Only where a million places or more pass the
+    ``tests`` does a phrase come again.
+    """
+    longest = max(tests)
+
+    def combined(found: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(found, axis=1)
+        words = words[:, np.argsort(joined_key(list(words)))]
+        new = np.ones(words.shape[1], bool)
+        new[1:] = np.any(words[:, 1:] != words[:, :-1], axis=0)
+        new = np.flatnonzero(new)
+        columns = [*words[:, new].view(np.int64), np.diff(new, append=words.shape[1])]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], [*(f"w{i}" for i in range(longest)), "a"])
+
+    found, places = [], 0
+    for batch in batches:
+        hashes = batch.column("hashes").flatten().to_numpy().view(np.uint64)
+        stops = np.flatnonzero(hashes == 0)
+        room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(hashes))
+        for size, parts in tests.items():
+            at = np.flatnonzero(room >= size)
+            for first, length, known in parts:
+                at = at[known.has(joined_key([hashes[at + first + i] for i in range(length)]))]
+            words = np.zeros((longest, len(at)), np.uint64)
+            for i in range(size):
+                words[i] = hashes[at + i]
+            found.append(words)
+            places += len(at)
+        if places >= _AT_ONCE:
+            yield combined(found)
+            found, places = [], 0
+    if places:
+        yield combined(found)
+
+
 def _count_phrases(stretches: DataFrame, tests: dict[int, list[tuple[int, int, Bitmap]]], least: int) -> DataFrame:
     """Phrases of frequent words that occur ``least`` times, ``words``, and how often they do, ``a``.
 
@@ -150,25 +191,7 @@ def _count_phrases(stretches: DataFrame, tests: dict[int, list[tuple[int, int, B
     places = [f"w{i}" for i in range(max(tests))]
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch.column("hashes").flatten().to_numpy().view(np.uint64)
-            stops = np.flatnonzero(hashes == 0)
-            room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(hashes))
-            for size, parts in tests.items():
-                at = np.flatnonzero(room >= size)
-                for first, length, known in parts:
-                    at = at[known.has(joined_key([hashes[at + first + i] for i in range(length)]))]
-                words = [hashes[at + i] for i in range(size)]
-                order = np.argsort(joined_key(words))
-                words = [w[order] for w in words]
-                new = np.ones(len(at), bool)
-                new[1:] = np.any([w[1:] != w[:-1] for w in words], axis=0)
-                new = np.flatnonzero(new)
-                none = np.zeros(len(new), np.int64)
-                columns = [*(w[new].view(np.int64) for w in words), *[none] * (len(places) - size)]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(np.diff(new, append=len(at)))], [*places, "a"]
-                )
+        return _phrase_counts(batches, tests)
 
     counted = stretches.mapInArrow(counts, ", ".join(f"{c} long" for c in (*places, "a")))
     counted = counted.groupBy(places).agg(F.sum("a").alias("a")).where(F.col("a") >= least)
@@ -283,8 +306,10 @@ def find_phrases(
     frequent_pairs = Bitmap.of(phrases, _key(F.col("words"), 2))
     grown = phrases.select("words").limit(0)
 
-    ahead = 2 * top  # each round looks further ahead than the one before, so few are needed
-    while True:
+    # Phrases are complete after two rounds, and a third settles what moves up for absorbed ones. Looking further
+    # ahead would count ever more phrases that no ranking needs, so only later rounds do, to remain few.
+    for further in chain([1] * _SETTLING, (2**n for n in count(1))):
+        ahead = 2 * top * further
         growing = _few_parts(_to_grow(phrases, grown, top, ahead, least, absorbed))
         if growing.where("due").isEmpty():
             break
@@ -300,7 +325,6 @@ def find_phrases(
         counted = words.select("lang", "words", "a").union(phrases.select("words", "a").union(found).select(F.lit(None), "words", "a"))
         phrases = phrases.union(_few_parts(_scored(found, counted)))
         grown = grown.union(growing)
-        ahead *= 2
 
     surviving = _surviving(phrases, absorbed)
     best = surviving.join(F.broadcast(_last_scores(surviving, last=top)), "lang").where("score >= last")

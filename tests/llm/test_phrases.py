@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farelens.llm import phrases
@@ -66,3 +67,24 @@ def test_long_texts_are_read_in_blocks(spark, texts, monkeypatch):
 def test_no_documents(spark, texts):
     docs = spark.createDataFrame(texts, "lang string, text string")
     assert phrases.find_phrases(docs.limit(0)).count() == 0
+
+
+def test_a_phrase_is_sent_once_however_many_batches_have_it():
+    batch = pa.record_batch({"hashes": pa.array([[7, 8, 9, 0], [7, 8, 0]], pa.list_(pa.int64()))})
+    found = pa.Table.from_batches(phrases._phrase_counts(iter([batch] * 50), {2: [], 3: []}))
+    rows = sorted(zip(*(column.to_pylist() for column in found.columns)))
+    assert rows == [(7, 8, 0, 100), (7, 8, 9, 50), (8, 9, 0, 50)]
+
+
+def test_only_a_search_of_many_rounds_looks_further_ahead(spark, texts, monkeypatch):
+    seen, to_grow = [], phrases._to_grow
+
+    def noted(known, grown, top, ahead, *limits):
+        seen.append(ahead)
+        return to_grow(known, grown, top, ahead, *limits)
+
+    monkeypatch.setattr(phrases, "_to_grow", noted)
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    found = phrases.find_phrases(docs, 5, 10).collect()
+    assert {(row["lang"], row["rank"]): tuple(row)[2:] for row in found} == expected(texts, 5, 10)
+    assert len(seen) > 2 and seen[:3] == [10, 10, 10] and seen[3:] == [20 * 2**n for n in range(len(seen) - 3)]
