near_identical_trips: shuffle each trip about once to find its pairs

Symptom: near_identical_trips shuffled every trip seven times to find trips that may be one ride.
Evidence: For 798,000 reports (0.03 GB) it wrote 325 MB of shuffle data and read 374 MB; 222 MB of that were copies of trips under neighbouring minutes.
Fix: Trips are filed under bands of five minutes, and only those close to the end of a band under the next one too. Both sides of the join are the same rows, so Spark shuffles them once.
Effect: at 1 GB of input CPU 470 -> 273 s, shuffle 3.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 210 -> 185 MB; at 6 GB of input CPU 1779 -> 947 s, shuffle 21.37 -> 9.29 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 437 -> 247 s, shuffle 3.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 210 -> 185 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.columns import AMOUNT, DROPOFF, PICKUP
@@ -26,10 +26,10 @@ def similar_pairs(records: DataFrame, seconds: int = 60, cents: int = 100) -> Da
     """Pairs of trips of one vendor and route whose times and amount hardly differ.
 
     Pickup, drop-off and amount may differ by ``seconds`` and ``cents`` at most.
-    Times fall into bands of that width. Trips that near lie in the same band or
-    in neighbouring ones, so one of a pair is filed under its own pair of bands
-    and the other looks in all six that can hold a later pickup. Only trips of
-    the same minutes and route ever meet, and every pair does once.
+    Times fall into bands five times as wide. A trip is filed under the band of each
+    of its times, and under the next one as well if a near trip can be there, which
+    few need. So near trips share a pair of bands, and they count in the first one.
+    Both sides of the join are the same rows, which Spark then shuffles only once.
     """
     kinds = {f.name: f.dataType for f in records.schema}
     route = ["VendorID", "PULocationID", "DOLocationID"]
@@ -43,27 +43,29 @@ def similar_pairs(records: DataFrame, seconds: int = 60, cents: int = 100) -> Da
         F.round(F.col(AMOUNT) * 100).alias("cents"),
     )
     width = seconds * 1_000_000
-    bands = {"pickup_band": F.floor(F.col("pickup") / width), "dropoff_band": F.floor(F.col("dropoff") / width)}
-    other = filed.withColumns(bands)
-    other = other.withColumnsRenamed({c: f"other_{c}" for c in ("report_id", "trip_id", "pickup", "dropoff", "cents")})
-    looks = filed.withColumns(bands).withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-    looks = looks.withColumn("around", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-    looks = looks.withColumns(
-        {"pickup_band": F.col("pickup_band") + F.col("ahead"), "dropoff_band": F.col("dropoff_band") + F.col("around")}
-    )
+
+    def band(time: Column) -> Column:
+        return F.floor(time / (5 * width))
+
+    for time in ("pickup", "dropoff"):
+        bands = F.sequence(band(F.col(time)), band(F.col(time) + width))
+        filed = filed.withColumn(f"{time}_band", F.explode(bands))
+    a, b = ({c: F.col(f"{side}.{c}") for c in filed.columns} for side in "ab")
+    together = [a[c] == b[c] for c in (*route, "pickup_band", "dropoff_band")]
+    ahead = F.floor(b["pickup"] / width) - F.floor(a["pickup"] / width)
     near = (
-        ((F.col("ahead") == 1) | (F.col("report_id") < F.col("other_report_id")))
-        & (F.abs(F.col("pickup") - F.col("other_pickup")) <= width)
-        & (F.abs(F.col("dropoff") - F.col("other_dropoff")) <= width)
-        & (F.abs(F.col("cents") - F.col("other_cents")) <= cents)
+        ((ahead > 0) | ((ahead == 0) & (a["report_id"] < b["report_id"])))
+        & (F.abs(a["pickup"] - b["pickup"]) <= width)
+        & (F.abs(a["dropoff"] - b["dropoff"]) <= width)
+        & (F.abs(a["cents"] - b["cents"]) <= cents)
+        & (a["pickup_band"] == band(F.greatest(a["pickup"], b["pickup"])))
+        & (a["dropoff_band"] == band(F.greatest(a["dropoff"], b["dropoff"])))
     )
-    pairs = looks.join(other, [*route, *bands]).where(near)
-    first = F.struct("report_id", "trip_id")
-    second = F.struct(F.col("other_report_id").alias("report_id"), F.col("other_trip_id").alias("trip_id"))
-    swapped = F.col("report_id") > F.col("other_report_id")
-    pairs = pairs.select(F.when(swapped, second).otherwise(first).alias("a"), F.when(swapped, first).otherwise(second).alias("b"))
+    pairs = filed.alias("a").join(filed.alias("b"), together).where(near)
+    swapped = a["report_id"] > b["report_id"]
     return pairs.select(
-        "a.report_id", "a.trip_id", F.col("b.report_id").alias("other_report_id"), F.col("b.trip_id").alias("other_trip_id")
+        *(F.when(swapped, b[c]).otherwise(a[c]).alias(c) for c in ("report_id", "trip_id")),
+        *(F.when(swapped, a[c]).otherwise(b[c]).alias(f"other_{c}") for c in ("report_id", "trip_id")),
     )
 
 

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from farelens.plans import demand, modelling, movement, reports, zone_hours
 
 START = datetime(2024, 9, 1)
+REPORTED = """
+    report_id long, trip_id long, VendorID int, PULocationID int, DOLocationID int,
+    tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, total_amount double
+"""
 
 
 def stored_trips(spark, folder: str, trips: list[tuple[int, int, datetime, datetime]]) -> str:
@@ -109,7 +113,6 @@ def test_single_fares_are_predicted_from_their_inputs_alone(spark, sf001):
 
 
 def test_pairs_at_the_limits_are_found_once(spark):
-    names = "report_id long, trip_id long, VendorID int, PULocationID int, DOLocationID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, total_amount double"
     random = np.random.default_rng(4)
     rows = [
         (i, None, 1, 1, int(z), START + timedelta(seconds=int(a)), START + timedelta(minutes=9, seconds=int(b)), float(c) / 2)
@@ -121,10 +124,30 @@ def test_pairs_at_the_limits_are_found_once(spark):
         if x[0] < y[0] and x[4] == y[4] and abs(x[7] - y[7]) <= 1
         and max(abs((x[k] - y[k]).total_seconds()) for k in (5, 6)) <= 60
     }
-    found = [(r["report_id"], r["other_report_id"]) for r in reports.similar_pairs(spark.createDataFrame(rows, names)).collect()]
+    found = [(r["report_id"], r["other_report_id"]) for r in reports.similar_pairs(spark.createDataFrame(rows, REPORTED)).collect()]
     assert len(found) == len(expected) > 100 and set(found) == expected
 
 
+def test_pairs_with_missing_or_equal_report_ids(spark):
+    ids = [1, 1, None, None, 2]
+    rows = [(i, k, 1, 1, 1, START + timedelta(seconds=s), START, 1.0) for s in (10, 65) for k, i in enumerate(ids, s)]
+    expected = set()
+    for a, b in ((a, b) for a in rows for b in rows):
+        if a[5].minute < b[5].minute or (a[5].minute == b[5].minute and None not in (a[0], b[0]) and a[0] < b[0]):
+            swapped = None not in (a[0], b[0]) and a[0] > b[0]
+            expected.add((*b[:2], *a[:2]) if swapped else (*a[:2], *b[:2]))
+    found = [tuple(r) for r in reports.similar_pairs(spark.createDataFrame(rows, REPORTED)).collect()]
+    assert len(found) == len(expected) == 29 and set(found) == expected
+
+
+def test_pairs_are_sought_in_one_shuffle_of_the_trips(spark, capsys):
+    rows = [(i, None, 1, 1, 1, START + timedelta(minutes=i), START + timedelta(minutes=i), 1.0) for i in range(1000)]
+    pairs = reports.similar_pairs(spark.createDataFrame(rows, REPORTED))
+    assert len(pairs.collect()) == 999
+    pairs.explain()
+    assert "ReusedExchange" in capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
 def test_schema_check_can_stop_the_run(spark, scratch_dir):
     from farelens.plans import loading
     from farelens.sources.schema_check import TripSchemaError
