@@ -6,6 +6,11 @@ no more than its share of these. So each table is asked for all values in that
 small Hamming ball around a fingerprint's own segment, and every match is
 compared in full.
 
+Not every table needs the same ball. With two bits and two segments, the first is
+asked for values one bit away. It only misses fingerprints that differ there in
+both bits, and these have the second segment in common. Balls also need to be
+looked up from one side only, so a value asks for higher ones and for itself.
+
 Near copies by the thousand can crowd one value of a segment. The fingerprints
 around such a value are not compared in pairs. They are filed under all whole
 fingerprints half the distance away, where similar ones meet and any two are
@@ -60,10 +65,10 @@ def fingerprint_column(text: Column, width: int = 3) -> Column:
 
 
 def _ball(centre: str, radius: int, width: int) -> Column:
-    """A row for every value that differs from ``centre`` in up to ``radius`` of the lowest ``width`` bits."""
+    """All values that differ from ``centre`` in up to ``radius`` of the lowest ``width`` bits."""
     masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
     signed = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in masks))
-    return F.explode(F.transform(signed, lambda mask: F.col(centre).bitwiseXOR(mask)))
+    return F.transform(signed, lambda mask: F.col(centre).bitwiseXOR(mask))
 
 
 def _similar(a: str, b: str, most_bits: int) -> Column:
@@ -77,9 +82,10 @@ def _crowded_links(fingerprints: DataFrame, most_bits: int) -> DataFrame:
     link each to the smallest fingerprint there connects them all. An odd number
     of bits is shared unevenly: the larger half is looked up, the smaller filed.
     """
-    filed = fingerprints.select(_ball("fingerprint", most_bits // 2, 64).alias("value"), "fingerprint")
+    filed = fingerprints.select(F.explode(_ball("fingerprint", most_bits // 2, 64)).alias("value"), "fingerprint")
     first = filed.groupBy("value").agg(F.min("fingerprint").alias("other"))
-    asked = fingerprints.select(_ball("fingerprint", most_bits - most_bits // 2, 64).alias("value"), "fingerprint")
+    around = _ball("fingerprint", most_bits - most_bits // 2, 64)
+    asked = fingerprints.select(F.explode(around).alias("value"), "fingerprint")
     return asked.join(tables.never_broadcast(first), "value").where("fingerprint != other").select("fingerprint", "other")
 
 
@@ -90,12 +96,16 @@ def similar_links(fingerprints: DataFrame, most_bits: int = 2, segments: int = 2
     without comparing them in pairs.
     """
     width = 64 // segments
-    number = F.explode(F.sequence(F.lit(0), F.lit(segments - 1)))
+    radius, last_wide = divmod(most_bits, segments)
+    number = F.explode(F.sequence(F.lit(0), F.lit(segments - 1 if radius else last_wide)))
     value = F.expr(f"shiftrightunsigned(fingerprint, cast(segment * {width} AS int)) & {2**width - 1 if segments > 1 else -1}")
     table = fingerprints.select(number.alias("segment"), "fingerprint").select("segment", value.alias("value"), "fingerprint")
     sizes = table.groupBy("segment", "value").agg(F.count("*").alias("size"), F.min("fingerprint").alias("other"))
-    near = _ball("value", most_bits // segments, width).alias("value")
-    met = table.select("segment", near, "fingerprint").join(tables.never_broadcast(sizes), ["segment", "value"])
+    wide, narrow = (_ball("value", r, width) for r in (radius, max(radius - 1, 0)))
+    near = F.explode(F.when(F.col("segment") <= last_wide, wide).otherwise(narrow)).alias("near")
+    asked = table.select("segment", "value", near, "fingerprint").where("near >= value")
+    asked = asked.select("segment", F.col("near").alias("value"), "fingerprint")
+    met = asked.join(tables.never_broadcast(sizes), ["segment", "value"])
     met = cut_lineage(met.where("size > 1 OR fingerprint != other"))
 
     several = met.where((F.col("size") > 1) & (F.col("size") <= crowd)).drop("other", "size")

@@ -54,6 +54,24 @@ def test_links_connect_all_similar_fingerprints(spark, most_bits, segments, crow
     assert {v: found.get(v, v) for v in expected} == expected
 
 
+@pytest.mark.parametrize("most_bits, segments", [(1, 1), (2, 2), (3, 2), (2, 3), (5, 3)])
+def test_links_reach_fingerprints_at_the_limit_wherever_their_bits_differ(spark, most_bits, segments):
+    random = np.random.default_rng(segments)
+    pairs = set()
+    for value in random.integers(-(2**63), 2**63, 300).tolist():
+        other = np.int64(value)
+        for bit in random.choice(64, most_bits, replace=False):
+            other ^= np.array(1 << int(bit), np.uint64).view(np.int64)
+        pairs.add(frozenset((value, int(other))))
+    rows = spark.createDataFrame([(v,) for pair in pairs for v in pair], "fingerprint long")
+    assert {frozenset(link) for link in simhash.similar_links(rows, most_bits, segments).collect()} == pairs
+
+
+def test_only_one_of_two_similar_fingerprints_asks_for_the_other(spark):
+    rows = spark.createDataFrame([(0b110 << 32 | 0b101,), (0b111 << 32 | 0b100,)], "fingerprint long")
+    assert simhash.similar_links(rows).count() == 1
+
+
 def test_near_duplicate_groups_of_a_stored_table(spark, tmp_path):
     random = np.random.default_rng(8)
     long = " ".join(f"w{i}" for i in random.integers(0, 900, 400))
